@@ -1,0 +1,5 @@
+-- uses: ebitda_variance
+SELECT y3.deal_id, y3.actual_ebitda AS ebitda_y3, y1.actual_ebitda AS ebitda_y1,
+       y3.actual_ebitda - y1.actual_ebitda AS ebitda_diff
+FROM ebitda_variance y3 JOIN ebitda_variance y1 ON y1.deal_id = y3.deal_id
+WHERE y3.year_no = 3 AND y1.year_no = 1
