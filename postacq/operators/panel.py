@@ -1,13 +1,16 @@
 """Monthly panel operators: unpivot, event alignment and annual roll-up.
 
-The panel arrives wide (one column per calendar month).  Joins that attach
-deal IDs and acquisition dates run on the wide lines, where one row carries
-a whole line, and only then is each line unpivoted to month rows: the join
-moves far fewer, denser rows than it would after the unpivot.
+The panel arrives wide (one column per calendar month).  Right after the
+scan the month columns are folded into one array, joins that attach deal
+IDs and acquisition dates run on those packed lines (one row per line), and
+only then is each line exploded to month rows: the joins move far fewer,
+denser rows than they would after the unpivot, and plans stay narrow.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,23 +29,39 @@ def month_columns(panel: DataFrame) -> list[str]:
             if len(c) == 9 and c.startswith("m_") and c[2:6].isdigit() and c[7:9].isdigit()]
 
 
-def _label_to_month(label):
-    return F.to_date(F.concat(F.substring(label, 3, 7), F.lit("_01")), "yyyy_MM_dd")
+def _column_month(c: str) -> dt.date:
+    return dt.date(int(c[2:6]), int(c[7:9]), 1)
 
 
-def unpivot_months(lines: DataFrame, ids: list[str], keep_missing: bool = True) -> DataFrame:
-    """Wide month columns to ``(*ids, month, value)`` rows.
+def pack_months(panel: DataFrame, keep: list) -> DataFrame:
+    """Keep ``keep`` and fold every month column into one ``values`` array.
 
-    NaN becomes NULL.  With ``keep_missing`` every line yields one row per
-    month column; otherwise months without a value are dropped.
+    Carrying one array column through joins keeps plans narrow; the month
+    of each element is recovered from its position after ``unpack_months``.
     """
-    months = month_columns(lines)
-    long = (lines.unpivot(ids, months, "label", "value")
-            .withColumn("month", _label_to_month(F.col("label")))
-            .withColumn("value", nan_to_null(F.col("value"))))
+    months = month_columns(panel)
+    return panel.select(*keep, F.array(*[F.col(c) for c in months]).alias("values"))
+
+
+def unpack_months(packed: DataFrame, ids: list[str], months: list[str],
+                  keep_missing: bool = True) -> DataFrame:
+    """``values`` array to ``(*ids, month, value)`` rows; NaN becomes NULL.
+
+    With ``keep_missing`` every element yields a row; otherwise elements
+    without a value are dropped.
+    """
+    calendar = F.array(*[F.lit(_column_month(c)) for c in months])
+    long = packed.select(*ids, F.posexplode("values").alias("pos", "value"))
     if not keep_missing:
-        long = long.filter(F.col("value").isNotNull())
-    return long.select(*ids, "month", "value")
+        long = long.filter(F.col("value").isNotNull() & ~F.isnan("value"))
+    return long.select(*ids, F.element_at(calendar, F.col("pos") + 1).alias("month"),
+                       nan_to_null(F.col("value")).alias("value"))
+
+
+def unpivot_months(lines: DataFrame, ids: list[str], keep_missing: bool = True) -> DataFrame:
+    """Wide month columns to ``(*ids, month, value)`` rows (see ``unpack_months``)."""
+    months = month_columns(lines)
+    return unpack_months(pack_months(lines, ids), ids, months, keep_missing)
 
 
 def panel_long(panel: DataFrame) -> DataFrame:
@@ -73,19 +92,20 @@ def align_to_acquisition(panel: DataFrame, name_map: DataFrame, deals: DataFrame
     date give no rows; months without a value give no rows.
     """
     months = month_columns(panel)
-    resolved = revenue_deal_lines(panel, name_map, deals).filter(F.col("deal_date").isNotNull())
+    packed = pack_months(panel, ["block", "name", "sheet_date"])
+    resolved = revenue_deal_lines(packed, name_map, deals).filter(F.col("deal_date").isNotNull())
     revenue_rows = resolved.select(
         F.col("block").alias("metric"), "name", "deal_id",
-        F.col("deal_date").alias("acquisition_date"), *months)
+        F.col("deal_date").alias("acquisition_date"), "values")
     dates_by_name = resolved.select("name", F.col("deal_date").alias("acquisition_date"))
-    other_rows = (panel.filter(F.col("block").isin(GROSS_PROFIT, EBITDA))
+    other_rows = (packed.filter(F.col("block").isin(GROSS_PROFIT, EBITDA))
                   .join(dates_by_name, "name")
                   .join(name_map.select("name", "deal_id"), "name", "left")
                   .select(F.col("block").alias("metric"), "name", "deal_id",
-                          "acquisition_date", *months))
+                          "acquisition_date", "values"))
     lines = revenue_rows.unionByName(other_rows)
-    long = unpivot_months(lines, ["metric", "name", "deal_id", "acquisition_date"],
-                          keep_missing=False)
+    long = unpack_months(lines, ["metric", "name", "deal_id", "acquisition_date"], months,
+                         keep_missing=False)
     offset = month_diff(F.col("acquisition_date"), F.col("month"))
     return long.select(
         "metric", "name", "deal_id", "acquisition_date", "month",

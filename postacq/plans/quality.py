@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 from postacq.sources.tables import DEAL_MEASURES
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, columns: list[str]) -> DataFrame:
-    """Join on equality of all ``columns``, NULL matching NULL."""
-    cond = reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in columns])
-    return left.join(right, cond)
+def _null_safe_semi_join(left: DataFrame, right: DataFrame, columns: list[str]) -> DataFrame:
+    """Rows of ``left`` equal to some row of ``right`` in all ``columns``,
+    NULL matching NULL."""
+    keys = right.select(*[F.col(c).alias(f"k__{c}") for c in columns])
+    cond = reduce(lambda a, b: a & b, [left[c].eqNullSafe(keys[f"k__{c}"]) for c in columns])
+    return left.join(keys, cond, "left_semi")
 
 
 def deal_quality_issues(deal_terms: DataFrame, units_row: int = 1) -> DataFrame:
@@ -37,8 +39,8 @@ def deal_quality_issues(deal_terms: DataFrame, units_row: int = 1) -> DataFrame:
 
     repeats = (rows.groupBy(*all_cols).agg(F.count(F.lit(1)).alias("copies"))
                .filter(F.col("copies") > 1).drop("copies"))
-    duplicated = _null_safe_join(rows, repeats, all_cols).select(
-        *[rows[c] for c in all_cols]).withColumn("issue", F.lit("duplicate_row"))
+    duplicated = (_null_safe_semi_join(rows, repeats, all_cols)
+                  .withColumn("issue", F.lit("duplicate_row")))
 
     conflicted_deals = (rows.filter(F.col("deal_id").isNotNull())
                         .select(*content).distinct()

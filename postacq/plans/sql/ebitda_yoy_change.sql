@@ -1,0 +1,5 @@
+-- uses: ebitda_variance
+SELECT c.deal_id, c.year_no, c.actual_ebitda, p.actual_ebitda AS prior_ebitda,
+       c.actual_ebitda - p.actual_ebitda AS change
+FROM ebitda_variance c JOIN ebitda_variance p ON p.deal_id = c.deal_id AND p.year_no = c.year_no - 1
+WHERE c.year_no BETWEEN 2 AND 5
