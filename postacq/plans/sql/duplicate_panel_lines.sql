@@ -1 +1,2 @@
-SELECT block, name, count(*) AS copies FROM panel_lines GROUP BY ALL HAVING count(*) > 1
+WITH g AS (SELECT *, count(*) AS copies FROM panel_lines GROUP BY ALL)
+SELECT block, name, copies FROM g WHERE copies > 1
