@@ -51,3 +51,35 @@ def shared_dir(spark: SparkSession, purpose: str) -> str:
         spark.conf.set("spark.checkpoint.dir", base)
         spark.sparkContext.setCheckpointDir(base)
     return os.path.join(base.rstrip("/"), f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+_SHIPPED: set[tuple[int, str]] = set()
+
+
+def ship_package(spark: SparkSession, module) -> None:
+    """Make a Python package importable in executor Python workers.
+
+    The package folder is zipped once per session into the shared folder
+    and added with ``addPyFile``, so tasks that run library code (the
+    workbook decoders) find it on every executor.
+    """
+    import importlib
+    import zipfile
+
+    mod = importlib.import_module(module) if isinstance(module, str) else module
+    name = mod.__name__.split(".")[0]
+    key = (id(spark.sparkContext), name)
+    if key in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(importlib.import_module(name).__file__))
+    folder = shared_dir(spark, "pyfiles")
+    os.makedirs(folder, exist_ok=True)
+    path = os.path.join(folder, f"{name}.zip")
+    with zipfile.ZipFile(path, "w") as z:
+        for dirpath, _, files in os.walk(root):
+            for f in files:
+                if f.endswith((".py", ".sql")):
+                    full = os.path.join(dirpath, f)
+                    z.write(full, os.path.relpath(full, os.path.dirname(root)))
+    spark.sparkContext.addPyFile(path)
+    _SHIPPED.add(key)
