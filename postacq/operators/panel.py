@@ -38,9 +38,16 @@ def pack_months(panel: DataFrame, keep: list) -> DataFrame:
 
     Carrying one array column through joins keeps plans narrow; the month
     of each element is recovered from its position after ``unpack_months``.
+    When the scan yields fewer splits than there are cores (a few large
+    files), the packed lines are spread over the cores before the joins and
+    the 151-fold explode; with many input splits nothing is added.
     """
     months = month_columns(panel)
-    return panel.select(*keep, F.array(*[F.col(c) for c in months]).alias("values"))
+    packed = panel.select(*keep, F.array(*[F.col(c) for c in months]).alias("values"))
+    cores = panel.sparkSession.sparkContext.defaultParallelism
+    if panel.rdd.getNumPartitions() < cores:
+        packed = packed.repartition(cores)
+    return packed
 
 
 def unpack_months(packed: DataFrame, ids: list[str], months: list[str],

@@ -122,3 +122,51 @@ def ols_fit(df: DataFrame, targets: list[str], predictors: list[str]) -> DataFra
         rows += [(target, term, float(b)) for term, b in zip(["const"] + predictors, coef)]
     spark = SparkSession.getActiveSession() or df.sparkSession
     return spark.createDataFrame(rows, COEFFICIENTS)
+
+
+def standardized_ols_fit(df: DataFrame, columns: list[str], targets: list[str],
+                         predictors: list[str]) -> DataFrame:
+    """``ols_fit`` on z-scores of ``columns``, complete z-rows only, in one pass.
+
+    Equivalent to ``zscores(df, columns)`` followed by dropping rows with a
+    NULL in any of ``columns`` and ``ols_fit``.  Because standardising is
+    affine per column, the z-space moments over the complete rows follow
+    from raw moments: ``mean_z = (mean_cc(x) - mean(x)) / std(x)`` and
+    ``cov_z(a, b) = cov_cc(a, b) / (std(a) std(b))``.  One aggregate over
+    ``df`` computes the overall means and deviations and the complete-row
+    means and covariances, so the input is read once and never joined back.
+    """
+    variables = list(dict.fromkeys(predictors + targets))
+    complete = None
+    for c in columns:
+        cond = F.col(c).isNotNull()
+        complete = cond if complete is None else complete & cond
+
+    def cc(c):
+        return F.when(complete, F.col(c))
+
+    aggs = [F.count_if(complete).alias("n")]
+    aggs += [F.avg(c).alias(f"mu__{c}") for c in columns]
+    aggs += [F.stddev_pop(c).alias(f"sd__{c}") for c in columns]
+    aggs += [F.avg(cc(v)).alias(f"m{i}") for i, v in enumerate(variables)]
+    for i, a in enumerate(variables):
+        for j in range(i, len(variables)):
+            aggs.append(F.covar_pop(cc(a), cc(variables[j])).alias(f"c{i}_{j}"))
+    raw = df.agg(*aggs).first().asDict()
+    if not raw["n"] or any(not raw[f"sd__{c}"] for c in columns):
+        # A zero or undefined deviation turns a whole column NULL, so no row
+        # is complete once standardised.
+        raise ValueError("least-squares fit has no complete rows to work on")
+    sd = {v: raw[f"sd__{v}"] for v in variables}
+    row = {"n": raw["n"]}
+    for i, v in enumerate(variables):
+        row[f"m{i}"] = (raw[f"m{i}"] - raw[f"mu__{v}"]) / sd[v]
+        for j in range(i, len(variables)):
+            row[f"c{i}_{j}"] = raw[f"c{i}_{j}"] / (sd[v] * sd[variables[j]])
+    moments = {"variables": variables, "row": row}
+    rows = []
+    for target in targets:
+        coef = _solve(moments, target, predictors)
+        rows += [(target, term, float(b)) for term, b in zip(["const"] + predictors, coef)]
+    spark = SparkSession.getActiveSession() or df.sparkSession
+    return spark.createDataFrame(rows, COEFFICIENTS)

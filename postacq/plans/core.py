@@ -21,7 +21,7 @@ from postacq.functions.metrics import cagr, margin, nan_to_null, plan_variance,
 from postacq.functions.periods import anniversary
 from postacq.operators import panel as P
 from postacq.operators import scorecard as S
-from postacq.operators.stats import ols_fit, zscores
+from postacq.operators.stats import ols_fit, standardized_ols_fit, zscores
 from postacq.sources.tables import DEAL_MEASURES, Tables
 
 # Analysis defaults: years count only if they closed before the pandemic
@@ -212,9 +212,10 @@ def driver_importance(driver: DataFrame) -> DataFrame:
     """Standardised least-squares coefficients for both growth targets.
 
     The order matters: standardise over all cohort rows, then drop rows
-    with a NULL in any driver column, then fit.
+    with a NULL in any driver column, then fit.  All of it is derived from
+    one aggregate over the driver table (see ``standardized_ols_fit``).
     """
-    return ols_fit(complete_driver_rows(driver_zscores(driver)), TARGETS, PREDICTORS)
+    return standardized_ols_fit(driver, DRIVER_COLUMNS, TARGETS, PREDICTORS)
 
 
 def incomplete_driver_rows(driver: DataFrame) -> DataFrame:

@@ -18,6 +18,9 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # The monthly panel is ~155 columns wide; above this many fields Spark
+    # turns off the vectorised Parquet reader and whole-stage code generation.
+    "spark.sql.codegen.maxFields": "512",
 }
 
 

@@ -83,3 +83,23 @@ def test_cagr_sign_rules(spark):
     assert flip[0] == pytest.approx(0.2) and flip[1] == -1.0
     assert flip[2] == pytest.approx(0.5) and flip[3] is None and flip[4] is None
     assert none[1] is None
+
+
+def test_one_pass_standardized_fit_equals_two_step(spark):
+    from postacq.operators.stats import standardized_ols_fit
+    rng = np.random.default_rng(11)
+    rows = []
+    for i in range(120):
+        a, b, c = rng.normal(size=3)
+        y = 2 + a - 0.5 * b + rng.normal(scale=0.2)
+        # some rows miss a value: they count for the z-score moments only
+        rows.append((None if i % 17 == 0 else float(a), float(b), float(c),
+                     None if i % 23 == 0 else float(y)))
+    df = spark.createDataFrame(rows, "a double, b double, c double, y double")
+    cols = ["a", "b", "c", "y"]
+    two_step = ols_fit(zscores(df, cols).dropna(subset=cols), ["y"], ["a", "b", "c"])
+    one_pass = standardized_ols_fit(df, cols, ["y"], ["a", "b", "c"])
+    want = {r["term"]: r["coefficient"] for r in two_step.collect()}
+    got = {r["term"]: r["coefficient"] for r in one_pass.collect()}
+    assert got.keys() == want.keys()
+    assert all(got[k] == pytest.approx(want[k], abs=1e-9) for k in want)
