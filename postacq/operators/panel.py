@@ -100,6 +100,12 @@ def align_to_acquisition(panel: DataFrame, name_map: DataFrame, deals: DataFrame
     """
     months = month_columns(panel)
     packed = pack_months(panel, ["block", "name", "sheet_date"])
+    return date_packed_lines(packed, months, name_map, deals)
+
+
+def date_packed_lines(packed: DataFrame, months: list[str], name_map: DataFrame,
+                      deals: DataFrame) -> DataFrame:
+    """``align_to_acquisition`` on lines whose months are already packed."""
     resolved = revenue_deal_lines(packed, name_map, deals).filter(F.col("deal_date").isNotNull())
     revenue_rows = resolved.select(
         F.col("block").alias("metric"), "name", "deal_id",
@@ -110,7 +116,12 @@ def align_to_acquisition(panel: DataFrame, name_map: DataFrame, deals: DataFrame
                   .join(name_map.select("name", "deal_id"), "name", "left")
                   .select(F.col("block").alias("metric"), "name", "deal_id",
                           "acquisition_date", "values"))
-    lines = revenue_rows.unionByName(other_rows)
+    return explode_dated_lines(revenue_rows.unionByName(other_rows), months)
+
+
+def explode_dated_lines(lines: DataFrame, months: list[str]) -> DataFrame:
+    """Dated packed lines ``(metric, name, deal_id, acquisition_date, values)``
+    to month rows with their offset from the acquisition month."""
     long = unpack_months(lines, ["metric", "name", "deal_id", "acquisition_date"], months,
                          keep_missing=False)
     offset = month_diff(F.col("acquisition_date"), F.col("month"))
