@@ -248,8 +248,12 @@ def name_map_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def orphan_panel_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Orphan names; their lines are quarantined under the shared folder."""
+    from postacq.session import shared_dir
+
     a = _a(spark, folder)
-    return Q.orphan_panel_names(a.tables.panel_lines, a.tables.practice_map, a.master)
+    return Q.quarantine_orphan_lines(a.tables.panel_lines, a.tables.practice_map, a.master,
+                                     shared_dir(spark, "quarantined-panel-lines"))
 
 
 def duplicate_panel_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -99,3 +99,12 @@ def duplicate_panel_lines(panel: DataFrame) -> DataFrame:
     (NULL equal to NULL and NaN equal to NaN, as grouping does)."""
     return (panel.groupBy(*panel.columns).agg(F.count(F.lit(1)).alias("copies"))
             .filter(F.col("copies") > 1).select("block", "name", "copies"))
+
+
+def quarantine_orphan_lines(panel: DataFrame, name_map: DataFrame, master: DataFrame,
+                            path: str) -> DataFrame:
+    """Write the panel lines of orphan names to their own Parquet table at
+    ``path`` (replacing it) and return the orphan names with their reason."""
+    orphans = orphan_panel_names(panel, name_map, master)
+    orphan_panel_lines(panel, orphans).write.mode("overwrite").parquet(path)
+    return orphans

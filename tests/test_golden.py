@@ -104,3 +104,17 @@ def test_group_cagr(spark, folder):
     assert got[1]["ebitda_cagr"] is None
     assert got[3]["ebitda_cagr"] == pytest.approx(math.sqrt(2) - 1)
     assert got[2]["ebitda_end"] is None and got[2]["ebitda_cagr"] is None
+
+
+def test_quarantine_writes_orphan_lines(spark, folder, tmp_path):
+    from postacq.plans import core as C
+    from postacq.plans.quality import quarantine_orphan_lines
+    from postacq.sources.tables import Tables
+
+    t = Tables(spark, folder)
+    out = str(tmp_path / "quarantine")
+    orphans = quarantine_orphan_lines(t.panel_lines, t.practice_map, C.deal_master(t.deal_terms), out)
+    # Dogwood maps to a deal without a price, so both of its lines are quarantined.
+    assert sorted((r["block"], r["name"], r["reason"]) for r in orphans.collect()) == [
+        ("EBITDA", "Dogwood", "no_deal"), ("REVENUE", "Dogwood", "no_deal")]
+    assert spark.read.parquet(out).count() == 2
