@@ -40,22 +40,21 @@ def zscores(df: DataFrame, columns: list[str]) -> DataFrame:
     """Replace each column by ``(x - mean) / std_pop`` over its non-null values.
 
     A column with zero or undefined deviation becomes all NULL; NULL stays
-    NULL.  The one-row moments are broadcast back (their size is fixed by the
-    column count), so standardising costs one aggregate and no shuffle of
-    the data itself.
+    NULL.  The moments are one global aggregate whose single row is brought
+    to the driver and applied as literals, so standardising adds no join and
+    no shuffle of the data itself.
     """
     moments = df.agg(*[F.avg(c).alias(f"mean__{c}") for c in columns],
-                     *[F.stddev_pop(c).alias(f"std__{c}") for c in columns])
-    joined = df.crossJoin(F.broadcast(moments))
+                     *[F.stddev_pop(c).alias(f"std__{c}") for c in columns]).first()
     out = []
     for c in df.columns:
         if c in columns:
-            std = F.col(f"std__{c}")
-            out.append(F.when(std != 0, (F.col(c) - F.col(f"mean__{c}")) / std)
-                       .cast("double").alias(c))
+            mean, std = moments[f"mean__{c}"], moments[f"std__{c}"]
+            z = (F.col(c) - F.lit(mean)) / F.lit(std) if std else F.lit(None)
+            out.append(z.cast("double").alias(c))
         else:
             out.append(F.col(c))
-    return joined.select(*out)
+    return df.select(*out)
 
 
 def _gram_moments(df: DataFrame, targets: list[str], predictors: list[str]) -> dict:
