@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Relative eigenvalue cut-off of the normal-equation matrix below which a
-# direction counts as collinear (the square of ~1e-6 on the design itself).
-GRAM_RCOND = 1e-12
+# Relative eigenvalue cut-off, on the unit-diagonal scaled normal matrix,
+# below which a direction counts as collinear.
+GRAM_RCOND = 1e-10
 
 
 def column_moments(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -75,7 +75,7 @@ def _solve(moments: dict, target: str, predictors: list[str]) -> list[float]:
     The normal equations with an intercept, divided by n, are
     ``[[1, m'], [m, S + m m']] b = [ybar, s_xy + m ybar]`` where ``m`` are the
     predictor means and ``S`` their population covariance.  The covariances
-    come from Spark's numerically stable ``covar_pop``; the pseudo-inverse
+    come from Spark's numerically stable ``covar_pop``; ``min_norm_solve``
     gives the minimum-norm solution when predictors are collinear.
     """
     variables, row = moments["variables"], moments["row"]
@@ -95,7 +95,31 @@ def _solve(moments: dict, target: str, predictors: list[str]) -> list[float]:
     gram[0, 1:] = gram[1:, 0] = mean
     gram[1:, 1:] = cov_xx + np.outer(mean, mean)
     rhs = np.concatenate([[ybar], cov_xy + mean * ybar])
-    return list(np.linalg.pinv(gram, rcond=GRAM_RCOND, hermitian=True) @ rhs)
+    return list(min_norm_solve(gram, rhs))
+
+
+def min_norm_solve(gram: np.ndarray, rhs: np.ndarray, rcond: float = GRAM_RCOND) -> np.ndarray:
+    """Minimum-norm solution of the normal equations ``gram @ b = rhs``.
+
+    Money columns make ``gram`` span many orders of magnitude, so collinear
+    directions are found on the unit-diagonal scaling ``D^-1 gram D^-1``
+    instead, where a relative cut-off is meaningful.  A particular solution
+    comes from that scaled system; removing its component in the null space
+    of ``gram`` (``D^-1`` times the scaled null space) leaves the unique
+    solution orthogonal to the null space, i.e. the minimum-norm one.
+    """
+    d = np.sqrt(np.clip(np.diag(gram), 0, None))
+    d[d == 0] = 1.0
+    scaled = gram / np.outer(d, d)
+    w, v = np.linalg.eigh(scaled)
+    keep = w > rcond * max(w.max(), 0.0)
+    inverse = (v[:, keep] / w[keep]) @ v[:, keep].T
+    b = (inverse @ (rhs / d)) / d
+    null = v[:, ~keep] / d[:, None]
+    if null.shape[1]:
+        q, _ = np.linalg.qr(null)
+        b = b - q @ (q.T @ b)
+    return b
 
 
 COEFFICIENTS = T.StructType([

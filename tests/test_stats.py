@@ -103,3 +103,14 @@ def test_one_pass_standardized_fit_equals_two_step(spark):
     got = {r["term"]: r["coefficient"] for r in one_pass.collect()}
     assert got.keys() == want.keys()
     assert all(got[k] == pytest.approx(want[k], abs=1e-9) for k in want)
+
+
+def test_ols_in_money_units(spark):
+    rng = np.random.default_rng(5)
+    x, y = _design(rng, 150)
+    x = x * np.array([1e5, 1.0, 3e6]) + np.array([2e5, 0.4, 1e7])
+    y = y * 1e5
+    design = np.column_stack([np.ones(len(y)), x])
+    want = np.linalg.lstsq(design, y, rcond=None)[0]
+    got = _fit(spark, x, y)
+    assert np.allclose(got, want, rtol=1e-6, atol=1e-9 * np.abs(want).max())
