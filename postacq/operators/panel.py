@@ -45,11 +45,16 @@ def pack_months(panel: DataFrame, keep: list) -> DataFrame:
     months = month_columns(panel)
     packed = panel.select(*keep, F.array(*[F.col(c) for c in months]).alias("values"))
     cores = panel.sparkSession.sparkContext.defaultParallelism
-    if panel.rdd.getNumPartitions() < cores:
+    if _scan_splits(panel) < cores:
         packed = packed.repartition(cores)
     return packed
 
 
+def _scan_splits(df: DataFrame) -> int:
+    """Input splits of the scan under ``df`` (files are listed, none read)."""
+    return df._jdf.queryExecution().executedPlan().execute().getNumPartitions()
+
+
 def unpack_months(packed: DataFrame, ids: list[str], months: list[str],
                   keep_missing: bool = True) -> DataFrame:
     """``values`` array to ``(*ids, month, value)`` rows; NaN becomes NULL.

@@ -76,6 +76,11 @@ def ship_package(spark: SparkSession, module) -> None:
         return
     root = os.path.dirname(os.path.abspath(importlib.import_module(name).__file__))
     folder = shared_dir(spark, "pyfiles")
+    if "://" in folder and not folder.startswith("file:"):
+        # addPyFile distributes a file from the driver, so the archive only
+        # has to exist where this process runs.
+        folder = tempfile.mkdtemp(prefix="postacq-pyfiles-")
+    folder = folder.removeprefix("file:")
     os.makedirs(folder, exist_ok=True)
     path = os.path.join(folder, f"{name}.zip")
     with zipfile.ZipFile(path, "w") as z:

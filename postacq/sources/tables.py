@@ -105,8 +105,11 @@ class Tables:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._frames: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in SCHEMAS:
-            return read_table(self.spark, self.folder, name)
-        raise AttributeError(name)
+        if name not in SCHEMAS:
+            raise AttributeError(name)
+        if name not in self._frames:
+            self._frames[name] = read_table(self.spark, self.folder, name)
+        return self._frames[name]
