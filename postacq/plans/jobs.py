@@ -269,3 +269,8 @@ def acquisition_analysis_run(spark: SparkSession, folder: str) -> DataFrame:
     from postacq.session import shared_dir
 
     return run_analysis(spark, folder, shared_dir(spark, "analysis-exports"))
+
+
+def deal_year_plan(spark: SparkSession, folder: str) -> DataFrame:
+    a = _a(spark, folder)
+    return R.deal_year_plan(a.variance, a.cards)

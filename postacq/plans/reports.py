@@ -380,3 +380,27 @@ def panel_coverage(panel: DataFrame) -> DataFrame:
     return joined.select("block", "name", "lines", "first_month", "last_month",
                          n.alias("months"),
                          F.coalesce(span - n, F.lit(0)).cast("int").alias("gaps"))
+
+
+def deal_year_plan(variance: DataFrame, cards: DataFrame) -> DataFrame:
+    """Plan against actual EBITDA per deal and completed year, counted once.
+
+    The variance report repeats a deal-year once per practice name, dated
+    revenue line and pair of scorecard sheets.  Here each of the deal's
+    distinct scorecard sheets (workbook and title) contributes its figures
+    once, summed over the sheets, for the deal-years the report keeps.
+    Sheets of a deal-year are aggregated before the join, so the output
+    grows with deal-years, not with their products.
+    """
+    years = variance.select("deal_id", "year_no").distinct()
+    sheets = (cards.select("workbook", "name", "deal_id", "year_index",
+                           "expected_ebitda", "actual_ebitda").distinct()
+              .groupBy("deal_id", (F.col("year_index") + 1).cast("int").alias("year_no"))
+              .agg(F.count(F.lit(1)).cast("int").alias("sheets"),
+                   F.sum("expected_ebitda").alias("expected_ebitda"),
+                   F.sum("actual_ebitda").alias("actual_ebitda")))
+    joined = years.join(sheets, ["deal_id", "year_no"], "left")
+    shortfall = F.col("expected_ebitda") - F.col("actual_ebitda")
+    return joined.select("deal_id", "year_no", F.coalesce("sheets", F.lit(0)).alias("sheets"),
+                         "expected_ebitda", "actual_ebitda", shortfall.alias("shortfall"),
+                         safe_ratio(shortfall, F.col("expected_ebitda")).alias("shortfall_pct"))
