@@ -39,6 +39,8 @@ def read_range_table(cells: DataFrame, workbook: str, sheet: str, first_row: int
               .select("col", F.col("text").alias("header")))
     fields = {f.name: f for f in schema.fields}
     mapping = F.create_map(*[x for h, name in columns.items() for x in (F.lit(h), F.lit(name))])
+    # The header is one row of one sheet: at most one cell per column of the
+    # rectangle, a size fixed by the caller, so it is safe to broadcast.
     body = (box.filter(F.col("row") > first_row + skip_rows)
             .join(F.broadcast(header), "col")
             .withColumn("field", mapping[F.col("header")]))

@@ -114,3 +114,34 @@ def test_ols_in_money_units(spark):
     want = np.linalg.lstsq(design, y, rcond=None)[0]
     got = _fit(spark, x, y)
     assert np.allclose(got, want, rtol=1e-6, atol=1e-9 * np.abs(want).max())
+
+
+def _py_anniversary(d, years):
+    y = d.year + years
+    try:
+        return d.replace(year=y)
+    except ValueError:  # 29 February in a common year
+        return d.replace(year=y, day=28)
+
+
+def test_calendar_functions_against_python(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    dates = st.dates(min_value=dt.date(1990, 1, 1), max_value=dt.date(2030, 12, 31))
+    samples = []
+
+    @settings(max_examples=300, deadline=None)
+    @given(dates, dates, st.integers(min_value=-3, max_value=8))
+    def collect(a, b, n):
+        samples.append((a, b, n))
+
+    collect()
+    df = spark.createDataFrame(samples, "a date, b date, n int")
+    got = df.select(month_diff(F.col("a"), F.col("b")).alias("m"),
+                    relative_year(month_diff(F.col("a"), F.col("b"))).alias("y"),
+                    anniversary(F.col("a"), F.col("n")).alias("ann")).collect()
+    for (a, b, n), r in zip(samples, got):
+        m = (b.year - a.year) * 12 + b.month - a.month
+        assert r["m"] == m and r["y"] == m // 12
+        assert r["ann"] == _py_anniversary(a, n)
