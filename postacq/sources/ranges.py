@@ -21,30 +21,41 @@ def _typed(field: T.StructField):
     return F.col("number").cast(field.dataType)
 
 
-def read_range_table(cells: DataFrame, workbook: str, sheet: str, first_row: int, last_row: int,
-                     first_col: int, last_col: int, columns: dict[str, str],
-                     schema: T.StructType, skip_rows: int = 0) -> DataFrame:
+def read_range_table(cells: DataFrame, workbook: str | None, sheet: str, first_row: int,
+                     last_row: int | None, first_col: int, last_col: int,
+                     columns: dict[str, str], schema: T.StructType, skip_rows: int = 0,
+                     keep_position: bool = False) -> DataFrame:
     """Records of the rectangle ``first_row..last_row`` x ``first_col..last_col``.
 
     ``columns`` maps header text to a field of ``schema``; other header
     columns are dropped.  The first ``skip_rows`` records under the header
     are discarded.  One output row per sheet row that has any cell in the
-    rectangle; a missing cell gives NULL.
+    rectangle; a missing cell gives NULL.  With ``workbook=None`` the same
+    rectangle is read from every workbook of the cell table, each with its
+    own header; ``last_row=None`` leaves the rectangle open downwards.
+    ``keep_position`` adds ``workbook`` and ``row`` (the record's row under
+    the header, 1 being the first) to the output.
     """
-    box = cells.filter((F.col("workbook") == workbook) & (F.col("sheet") == sheet)
-                       & F.col("row").between(first_row, last_row)
-                       & F.col("col").between(first_col, last_col))
+    in_box = (F.col("sheet") == sheet) & (F.col("row") >= first_row) \
+        & F.col("col").between(first_col, last_col)
+    if workbook is not None:
+        in_box = in_box & (F.col("workbook") == workbook)
+    if last_row is not None:
+        in_box = in_box & (F.col("row") <= last_row)
+    box = cells.filter(in_box)
     header = (box.filter(F.col("row") == first_row)
               .filter(F.col("text").isin(*columns))
-              .select("col", F.col("text").alias("header")))
+              .select("workbook", "col", F.col("text").alias("header")))
     fields = {f.name: f for f in schema.fields}
     mapping = F.create_map(*[x for h, name in columns.items() for x in (F.lit(h), F.lit(name))])
-    # The header is one row of one sheet: at most one cell per column of the
-    # rectangle, a size fixed by the caller, so it is safe to broadcast.
+    # Headers are one row per workbook: at most one cell per column of the
+    # rectangle and workbook; the join is left to the planner's size checks.
     body = (box.filter(F.col("row") > first_row + skip_rows)
-            .join(F.broadcast(header), "col")
+            .join(header, ["workbook", "col"])
             .withColumn("field", mapping[F.col("header")]))
     values = [F.max(F.when(F.col("field") == name, _typed(fields[name]))).alias(name)
               for name in columns.values()]
-    return body.groupBy("row").agg(*values).select(*[F.col(n).cast(fields[n].dataType)
-                                                    for n in columns.values()])
+    out = [F.col(n).cast(fields[n].dataType).alias(n) for n in columns.values()]
+    if keep_position:
+        out += ["workbook", (F.col("row") - first_row).cast("int").alias("row")]
+    return body.groupBy("workbook", "row").agg(*values).select(*out)

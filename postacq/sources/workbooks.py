@@ -1,7 +1,7 @@
 """Spreadsheet folders as Spark tables.
 
 A folder of workbooks is scanned with Spark's ``binaryFile`` source and each
-file is decoded on an executor inside ``mapInPandas``, so decoding runs in
+file is decoded on an executor inside ``mapInArrow``, so decoding runs in
 parallel across files and the result is an ordinary DataFrame:
 
 * ``read_workbook_cells``: one row per non-empty cell
@@ -17,7 +17,6 @@ from __future__ import annotations
 
 import os
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,31 +34,55 @@ def _files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
             .load(folder).select("path", "content"))
 
 
+def _cell_batch(rows):
+    import pyarrow as pa
+
+    cols = list(zip(*rows))
+    return pa.RecordBatch.from_arrays([
+        pa.array(cols[0], pa.string()), pa.array(cols[1], pa.string()),
+        pa.array(cols[2], pa.int32()), pa.array(cols[3], pa.int32()),
+        pa.array(cols[4], pa.string()), pa.array(cols[5], pa.float64()),
+        pa.array(cols[6], pa.date32())], names=_CELL_COLUMNS)
+
+
 def _decode_cells(batches):
+    """Arrow batches of ``(path, content)`` to Arrow batches of cells.
+
+    Arrow arrays are built directly from Python values, so a NaN figure
+    stays NaN and an empty cell never becomes a row.
+    """
     from postacq.sources.xlsx import Workbook
 
     for batch in batches:
-        for path, content in zip(batch["path"], batch["content"]):
-            book, name = Workbook(bytes(content)), os.path.basename(path)
+        for path, content in zip(batch.column("path").to_pylist(),
+                                 batch.column("content").to_pylist()):
+            book, name = Workbook(content), os.path.basename(path)
             rows = []
             for cell in book.cells():
                 rows.append((name,) + cell)
                 if len(rows) >= BATCH_ROWS:
-                    yield pd.DataFrame(rows, columns=_CELL_COLUMNS)
+                    yield _cell_batch(rows)
                     rows = []
             if rows:
-                yield pd.DataFrame(rows, columns=_CELL_COLUMNS)
+                yield _cell_batch(rows)
 
 
 def _decode_catalog(batches):
+    import pyarrow as pa
+
     from postacq.sources.xlsx import Workbook
 
     for batch in batches:
         rows = []
-        for path, content in zip(batch["path"], batch["content"]):
+        for path, content in zip(batch.column("path").to_pylist(),
+                                 batch.column("content").to_pylist()):
             name = os.path.basename(path)
-            rows += [(name,) + s for s in Workbook(bytes(content)).catalog()]
-        yield pd.DataFrame(rows, columns=_SHEET_COLUMNS)
+            rows += [(name,) + s for s in Workbook(content).catalog()]
+        cols = list(zip(*rows)) if rows else [[], [], [], []]
+        yield pa.RecordBatch.from_arrays([
+            pa.array(cols[0], pa.string()), pa.array(cols[1], pa.string()),
+            pa.array(cols[2], pa.int32()), pa.array(cols[3], pa.string())],
+            names=_SHEET_COLUMNS)
 
 
 def read_workbook_cells(spark: SparkSession, folder: str, pattern: str = "*.xlsx") -> DataFrame:
@@ -71,9 +94,9 @@ def read_workbook_cells(spark: SparkSession, folder: str, pattern: str = "*.xlsx
     target = min(n_files, spark.sparkContext.defaultParallelism * 4)
     if target > files.rdd.getNumPartitions():
         files = files.repartitionByRange(target, "path")
-    return files.mapInPandas(_decode_cells, SHEET_CELLS)
+    return files.mapInArrow(_decode_cells, SHEET_CELLS)
 
 
 def read_sheet_catalog(spark: SparkSession, folder: str, pattern: str = "*.xlsx") -> DataFrame:
     """List every sheet of every workbook of ``folder`` with position and visibility."""
-    return _files(spark, folder, pattern).mapInPandas(_decode_catalog, WORKBOOK_SHEETS)
+    return _files(spark, folder, pattern).mapInArrow(_decode_catalog, WORKBOOK_SHEETS)
