@@ -62,11 +62,13 @@ _SHIPPED: set[tuple[int, str]] = set()
 def ship_package(spark: SparkSession, module) -> None:
     """Make a Python package importable in executor Python workers.
 
-    The package folder is zipped once per session into the shared folder
-    and added with ``addPyFile``, so tasks that run library code (the
-    workbook decoders) find it on every executor.
+    The package is zipped in memory once per session, written into the
+    shared folder (through Hadoop's file system API, so any scheme the
+    cluster uses works) and added with ``addPyFile``, so tasks that run
+    library code (the workbook decoders) find it on every executor.
     """
     import importlib
+    import io
     import zipfile
 
     mod = importlib.import_module(module) if isinstance(module, str) else module
@@ -75,19 +77,21 @@ def ship_package(spark: SparkSession, module) -> None:
     if key in _SHIPPED:
         return
     root = os.path.dirname(os.path.abspath(importlib.import_module(name).__file__))
-    folder = shared_dir(spark, "pyfiles")
-    if "://" in folder and not folder.startswith("file:"):
-        # addPyFile distributes a file from the driver, so the archive only
-        # has to exist where this process runs.
-        folder = tempfile.mkdtemp(prefix="postacq-pyfiles-")
-    folder = folder.removeprefix("file:")
-    os.makedirs(folder, exist_ok=True)
-    path = os.path.join(folder, f"{name}.zip")
-    with zipfile.ZipFile(path, "w") as z:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as z:
         for dirpath, _, files in os.walk(root):
             for f in files:
                 if f.endswith((".py", ".sql")):
                     full = os.path.join(dirpath, f)
                     z.write(full, os.path.relpath(full, os.path.dirname(root)))
+    path = f"{shared_dir(spark, 'pyfiles')}/{name}.zip"
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = fs.create(hpath, True)
+    try:
+        out.write(bytearray(buf.getvalue()))
+    finally:
+        out.close()
     spark.sparkContext.addPyFile(path)
     _SHIPPED.add(key)
