@@ -328,3 +328,11 @@ def deal_year_plan(spark: SparkSession, folder: str) -> DataFrame:
     """Plan against actual EBITDA per deal and completed year, each sheet counted once."""
     a = _a(spark, folder)
     return R.deal_year_plan(a.variance, a.cards)
+
+
+def quarantine_panel_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The full panel lines of names that resolve to no valid deal, with the reason."""
+    a = _a(spark, folder)
+    t = a.tables
+    return Q.orphan_panel_lines(t.panel_lines,
+                                Q.orphan_panel_names(t.panel_lines, t.practice_map, a.master))
