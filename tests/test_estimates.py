@@ -84,3 +84,19 @@ def test_raw_driver_regression_matches_numpy(spark, folder, con):
     got = {r["term"]: r["coefficient"] for r in jobs.raw_driver_regression(spark, folder).collect()}
     for term, b in zip(["const"] + C.PREDICTORS, want):
         assert got[term] == pytest.approx(b, rel=1e-6, abs=1e-6)
+
+
+def test_driver_importance_matches_mllib(spark, folder):
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import LinearRegression
+
+    z = C.complete_driver_rows(C.driver_zscores(jobs.driver_table(spark, folder)))
+    data = VectorAssembler(inputCols=C.PREDICTORS, outputCol="features").transform(z)
+    got = {(r["target"], r["term"]): r["coefficient"]
+           for r in jobs.driver_importance(spark, folder).collect()}
+    for target in C.TARGETS:
+        model = LinearRegression(featuresCol="features", labelCol=target, solver="normal",
+                                 regParam=0.0, standardization=False).fit(data)
+        assert got[(target, "const")] == pytest.approx(model.intercept, abs=1e-7)
+        for term, b in zip(C.PREDICTORS, model.coefficients.toArray()):
+            assert got[(target, term)] == pytest.approx(float(b), abs=1e-7)
