@@ -83,18 +83,27 @@ def panel_long(panel: DataFrame) -> DataFrame:
     return unpivot_months(lines, ["metric", "name", "sheet_date"], keep_missing=True)
 
 
-def revenue_deal_lines(panel: DataFrame, name_map: DataFrame, deals: DataFrame) -> DataFrame:
+def revenue_deal_lines(panel: DataFrame, name_map: DataFrame, deals: DataFrame,
+                       null_keys_match: bool = False) -> DataFrame:
     """REVENUE lines resolved to valid deals: line x map row x deal row.
 
-    Joins keep only matches; NULL keys never match.  Repeated lines, map rows
-    and deal rows multiply rows.
+    Joins keep only matches and repeated lines, map rows and deal rows
+    multiply rows.  NULL keys never match unless ``null_keys_match`` is set,
+    in which case a missing name or deal ID matches another missing one
+    (null-safe equality), as spreadsheet tools that treat blanks as equal do.
     """
     revenue = panel.filter(F.col("block") == REVENUE)
-    return (revenue.join(name_map.select("name", "deal_id"), "name")
-            .join(deals.select("deal_id", "deal_date"), "deal_id"))
+    if not null_keys_match:
+        return (revenue.join(name_map.select("name", "deal_id"), "name")
+                .join(deals.select("deal_id", "deal_date"), "deal_id"))
+    m = name_map.select(F.col("name").alias("map_name"), "deal_id")
+    d = deals.select(F.col("deal_id").alias("deal_key"), "deal_date")
+    lines = revenue.join(m, revenue["name"].eqNullSafe(m["map_name"])).drop("map_name")
+    return lines.join(d, lines["deal_id"].eqNullSafe(d["deal_key"])).drop("deal_key")
 
 
-def align_to_acquisition(panel: DataFrame, name_map: DataFrame, deals: DataFrame) -> DataFrame:
+def align_to_acquisition(panel: DataFrame, name_map: DataFrame, deals: DataFrame,
+                         null_keys_match: bool = False) -> DataFrame:
     """Long monthly rows of all three metrics, dated from each acquisition.
 
     REVENUE lines take the deal date of the deal they resolve to.  GROSS
@@ -105,13 +114,14 @@ def align_to_acquisition(panel: DataFrame, name_map: DataFrame, deals: DataFrame
     """
     months = month_columns(panel)
     packed = pack_months(panel, ["block", "name", "sheet_date"])
-    return date_packed_lines(packed, months, name_map, deals)
+    return date_packed_lines(packed, months, name_map, deals, null_keys_match)
 
 
 def date_packed_lines(packed: DataFrame, months: list[str], name_map: DataFrame,
-                      deals: DataFrame) -> DataFrame:
+                      deals: DataFrame, null_keys_match: bool = False) -> DataFrame:
     """``align_to_acquisition`` on lines whose months are already packed."""
-    resolved = revenue_deal_lines(packed, name_map, deals).filter(F.col("deal_date").isNotNull())
+    resolved = (revenue_deal_lines(packed, name_map, deals, null_keys_match)
+                .filter(F.col("deal_date").isNotNull()))
     revenue_rows = resolved.select(
         F.col("block").alias("metric"), "name", "deal_id",
         F.col("deal_date").alias("acquisition_date"), "values")

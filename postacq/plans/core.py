@@ -57,9 +57,10 @@ def deal_master(deal_terms: DataFrame, units_row: int = 1) -> DataFrame:
                     *[nan_to_null(F.col(c)).alias(c) for c in DEAL_MEASURES]))
 
 
-def acquisition_date_audit(panel: DataFrame, name_map: DataFrame, master: DataFrame) -> DataFrame:
+def acquisition_date_audit(panel: DataFrame, name_map: DataFrame, master: DataFrame,
+                           null_keys_match: bool = False) -> DataFrame:
     """Each REVENUE line's own acquisition date beside its deal's date."""
-    return (P.revenue_deal_lines(panel, name_map, master)
+    return (P.revenue_deal_lines(panel, name_map, master, null_keys_match)
             .select("deal_id", "name", "sheet_date", "deal_date"))
 
 
@@ -242,12 +243,14 @@ class Analysis:
     """
 
     def __init__(self, spark: SparkSession, folder: str, cutoff: dt.date = CUTOFF,
-                 cohort_cutoff: dt.date = COHORT_CUTOFF, horizon: int = HORIZON_YEARS):
+                 cohort_cutoff: dt.date = COHORT_CUTOFF, horizon: int = HORIZON_YEARS,
+                 null_keys_match: bool = False):
         self.spark = spark
         self.tables = Tables(spark, folder)
         self.cutoff = cutoff
         self.cohort_cutoff = cohort_cutoff
         self.horizon = horizon
+        self.null_keys_match = null_keys_match
 
     @cached_property
     def master(self) -> DataFrame:
@@ -256,12 +259,14 @@ class Analysis:
     @cached_property
     def audit(self) -> DataFrame:
         t = self.tables
-        return acquisition_date_audit(t.panel_lines, t.practice_map, self.master)
+        return acquisition_date_audit(t.panel_lines, t.practice_map, self.master,
+                                      self.null_keys_match)
 
     @cached_property
     def monthly(self) -> DataFrame:
         t = self.tables
-        return P.align_to_acquisition(t.panel_lines, t.practice_map, self.master)
+        return P.align_to_acquisition(t.panel_lines, t.practice_map, self.master,
+                                      self.null_keys_match)
 
     @cached_property
     def rollup(self) -> DataFrame:

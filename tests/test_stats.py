@@ -145,3 +145,20 @@ def test_calendar_functions_against_python(spark):
         m = (b.year - a.year) * 12 + b.month - a.month
         assert r["m"] == m and r["y"] == m // 12
         assert r["ann"] == _py_anniversary(a, n)
+
+
+def test_null_keys_match_only_when_asked(spark):
+    from postacq.operators.panel import revenue_deal_lines
+
+    # made-up rows: a line without a name, a map row without a name, a deal without an ID
+    panel = spark.createDataFrame([("REVENUE", None, None), ("REVENUE", "Alder", None)],
+                                  "block string, name string, sheet_date date")
+    name_map = spark.createDataFrame([(None, None), ("Alder", 1)], "name string, deal_id long")
+    deals = spark.createDataFrame([(None, dt.date(2015, 1, 1)), (1, dt.date(2016, 1, 1))],
+                                  "deal_id long, deal_date date")
+    strict = revenue_deal_lines(panel, name_map, deals).collect()
+    loose = revenue_deal_lines(panel, name_map, deals, null_keys_match=True).collect()
+    assert [(r["name"], r["deal_id"]) for r in strict] == [("Alder", 1)]
+    assert sorted((r["name"] or "", r["deal_date"]) for r in loose) == [
+        ("", dt.date(2015, 1, 1)), ("Alder", dt.date(2016, 1, 1))]
+    assert sorted(loose[0].asDict()) == sorted(strict[0].asDict())
