@@ -46,9 +46,9 @@ def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def pieces(batches: Iterator[pa.RecordBatch], name: str, limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
-    """Slices of the batches with at most ``limit`` bytes in column ``name``
-    (one row at least), so that temporary arrays stay small."""
+def pieces(batches: Iterator[pa.RecordBatch], name: str, limit: int = 4 << 20, rows: int = 4096) -> Iterator[pa.RecordBatch]:
+    """Slices of the batches with at most ``rows`` rows and ``limit`` bytes in
+    column ``name`` (one row at least), so that temporary arrays stay small."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(name)), 0).to_numpy(zero_copy_only=False)
         ends = np.cumsum(sizes, dtype=np.int64)
@@ -56,6 +56,7 @@ def pieces(batches: Iterator[pa.RecordBatch], name: str, limit: int = 4 << 20) -
         while start < batch.num_rows:
             before = ends[start - 1] if start else 0
             stop = max(start + 1, int(np.searchsorted(ends, before + limit, side="right")))
+            stop = min(stop, start + rows)
             yield batch.slice(start, stop - start)
             start = stop
 

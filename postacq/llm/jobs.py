@@ -8,7 +8,9 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from postacq.llm import bpe, decontaminate, token_files, toxicity, warc
+from postacq.llm import (bpe, decontaminate, language_model, near_duplicates, neighbours, repeats,
+                         token_files, toxicity, warc)
+from postacq.llm import personal_data as pii
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -62,3 +64,35 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     return found.withColumns({"items": items, "n_hit": decontaminate.words_hit(F.col("matches"))}).select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents with at least 80 percent of their four-word
+    shingles in common; the first of each group is kept."""
+    found = near_duplicates.near_duplicates(_table(spark, folder, "documents"), words=4, percent=80)
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and place of the personal data in each document."""
+    found = pii.find_spans(_table(spark, folder, "documents"))
+    counts = [pii.number_of(kind, F.col("base")).alias(f"n_{kind}") for kind in pii.KINDS]
+    return found.select("doc_id", *counts, F.sha2(pii.listed(F.col("base")), 256).alias("base_sha256"),
+                        pii.listed(F.col("spans")).alias("spans"))
+
+
+def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's likelihood under a model trained on all of them."""
+    return language_model.score(_table(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest others of every twentieth vector."""
+    return neighbours.nearest(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without strings of 400 bytes that occur
+    twice in the corpus."""
+    kept = repeats.remove_repeats(_table(spark, folder, "documents"), length=400)
+    return kept.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")

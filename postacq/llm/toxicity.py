@@ -288,3 +288,11 @@ def score(documents: DataFrame, model: Model, id_column: str = "doc_id", text_co
 
     kind = rows.schema["id"].dataType.simpleString()
     return rows.mapInArrow(rate, f"id {kind}, score double, worst string").withColumnRenamed("id", id_column)
+
+
+def remove_toxic(documents: DataFrame, model: Model, id_column: str = "doc_id", text_column: str = "text",
+                 limit: float = 0.5) -> DataFrame:
+    """The documents, all columns kept, that score below ``limit``.  Rows
+    without an ID stay."""
+    toxic = score(documents, model, id_column, text_column).filter(F.col("score") >= limit)
+    return documents.join(toxic.select(id_column).distinct(), id_column, "left_anti").select(documents.columns)
