@@ -9,7 +9,9 @@ frequent ones are skipped.  Links are confirmed on the full sets.
 
 Equal sets are one document here, and a group of near copies is compared with
 few of its members first: documents that are already connected need no
-further comparison.  So large groups cost no more than their size.
+further comparison.  What long posting lists still hold after that is compared
+in blocks: finer signatures, which tell similarities of 0.6 and 0.8 apart, pick
+the likely links, and only those that connect something new leave a task.
 """
 
 from __future__ import annotations
@@ -29,6 +31,15 @@ MATCHES = 19
 # Comparisons with one member per posting list before all the rest.
 ROUNDS = 3
 
+# Longer posting lists are compared in blocks of so many documents.
+LIST = 40
+BLOCK = 2048
+
+# Finer signatures: one byte for each of 256 hash functions.  At a similarity
+# of 0.8 they differ too often once in a million pairs.
+FINE = 256
+FINE_MATCHES = 174
+
 WORD = np.ones(256, bool)
 WORD[[32, *range(9, 14)]] = False
 
@@ -80,6 +91,51 @@ def _sketch(documents: DataFrame, words: int) -> DataFrame:
     return documents.mapInArrow(sketch, "id long, size long, d1 long, d2 long, postings array<long>")
 
 
+def _fine_signatures(sets: DataFrame) -> DataFrame:
+    factors = np.random.default_rng(12).integers(0, 2**63, FINE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out = []
+            for shingles in batch.column("shingles"):
+                hashes = np.frombuffer(shingles.as_buffer(), np.uint64)
+                least = np.array([(hashes * f).min() for f in factors])
+                out.append((mix(least) & np.uint64(255)).astype(np.uint8).tobytes())
+            yield batch.append_column("fine", pa.array(out, pa.binary()))
+
+    return sets.select("id", "shingles").mapInArrow(build, "id long, shingles binary, fine binary")
+
+
+def _similar(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    """Whether two full sets, sorted, have enough in common."""
+    both = int((x[np.minimum(np.searchsorted(x, y), len(x) - 1)] == y).sum())
+    return 100 * both >= percent * (len(x) + len(y) - both)
+
+
+def _links_within(table: pa.Table, percent: int) -> pa.Table:
+    """Links between two blocks of one posting list, or within one.  Every
+    likely pair is confirmed on the full sets unless the links found before
+    connect it already, so there are fewer links than documents."""
+    ids, component, block = (table[c].to_numpy() for c in ("id", "component", "block"))
+    low, high = table["low"][0].as_py(), table["high"][0].as_py()
+    fine = np.frombuffer(b"".join(table["fine"].to_pylist()), np.uint8).reshape(-1, FINE)
+    sets = [np.frombuffer(s, np.uint64) for s in table["shingles"].to_pylist()]
+    left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
+    across = np.ascontiguousarray(fine[right].T)
+    group = np.unique(component, return_inverse=True)[1]
+    found = []
+    for i in left.tolist():
+        same = (across == fine[i][:, None]).view(np.uint8)
+        matches = same[:128].sum(axis=0, dtype=np.uint8).astype(np.int16) + same[128:].sum(axis=0, dtype=np.uint8)
+        likely = np.flatnonzero((matches >= FINE_MATCHES) & (group[right] != group[i]))
+        for j in right[likely[np.argsort(-matches[likely], kind="stable")]].tolist():
+            if group[i] != group[j] and _similar(sets[i], sets[j], percent):
+                found.append((ids[i], ids[j]))
+                group[group == group[j]] = group[i]
+    a, b = zip(*found) if found else ((), ())
+    return pa.table([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+
+
 def mix_fast(hashes: np.ndarray, factor: np.uint64) -> np.ndarray:
     """One of the hash functions, to 32 bits."""
     return ((hashes * factor) >> np.uint64(32)).astype(np.uint32)
@@ -104,10 +160,7 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         for batch in batches:
             keep = []
             for left, right in zip(batch.column("sa"), batch.column("sb")):
-                x, y = (np.frombuffer(s.as_buffer(), np.uint64) for s in (left, right))
-                at = np.minimum(np.searchsorted(x, y), len(x) - 1)
-                both = int((x[at] == y).sum())
-                keep.append(100 * both >= percent * (len(x) + len(y) - both))
+                keep.append(_similar(*(np.frombuffer(s.as_buffer(), np.uint64) for s in (left, right)), percent))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     left, right = (sets.select(F.col("id").alias(c), F.col("shingles").alias(f"s{c}")) for c in "ab")
@@ -130,7 +183,10 @@ class _Classes:
 
     def compare(self, pairs: DataFrame) -> None:
         """Confirm pairs and connect the documents of those that hold."""
-        links = _linked(pairs, self.sets, self.percent)
+        self.connect(_linked(pairs, self.sets, self.percent))
+
+    def connect(self, links: DataFrame) -> None:
+        """Connect the documents of links (a, b)."""
         links = self.labelled(self.labelled(links, "a", "x"), "b", "y").select("x", "y")
         joined = components(links)
         if self.known is not None:
@@ -191,18 +247,23 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80, id_
 
     # What is left: every pair across components that may still be linked.
     lists = stored(classes.open_lists(), "lists")
-    few = lists.filter("component <> main").select("token", F.col("id").alias("a"), F.col("component").alias("x"))
-    every = lists.select("token", F.col("id").alias("b"), F.col("component").alias("y"), "main")
-    pairs = few.join(every, "token").filter("x <> y and (y = main or a < b)").select("a", "b", "x", "y").distinct()
+    sizes = lists.groupBy("token").agg(F.count("*").alias("n"))
+    short, long = (lists.join(sizes.filter(c), "token") for c in (F.col("n") <= LIST, F.col("n") > LIST))
+    few = short.filter("component <> main").select("token", F.col("id").alias("a"), F.col("component").alias("x"))
+    every = short.select("token", F.col("id").alias("b"), F.col("component").alias("y"), "main")
+    pairs = few.join(every, "token").filter("x <> y and (y = main or a < b)").select("a", "b").distinct()
     for side in "ab":
         pairs = pairs.join(distinct.select(F.col("id").alias(side), F.col("postings").alias(f"p{side}")), side)
-    matches = F.size(F.array_intersect("pa", "pb"))
-    pairs = stored(pairs.withColumn("n", matches).filter(F.col("n") >= MATCHES).select("a", "b", "x", "y", "n"), "pairs")
-    # The likeliest link between a document and a component first.
-    likeliest = pairs.groupBy("a", "y").agg(F.max_by("b", "n").alias("b")).select("a", "b")
-    classes.compare(likeliest)
-    rest = classes.labelled(classes.labelled(pairs.select("a", "b"), "a", "x"), "b", "y").filter("x <> y").select("a", "b")
-    classes.compare(rest.join(likeliest, ["a", "b"], "left_anti"))
+    pairs = pairs.filter(F.size(F.array_intersect("pa", "pb")) >= MATCHES).select("a", "b")
+
+    members = stored(_fine_signatures(sets.join(long.select("id").distinct(), "id", "left_semi")), "signatures")
+    blocks = F.ceil(F.col("n") / BLOCK)
+    dealt = long.withColumn("block", F.pmod(F.xxhash64("id"), blocks)).withColumn(
+        "other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+    dealt = dealt.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).join(members, "id")
+    near = dealt.select("token", "low", "high", "block", "id", "component", "shingles", "fine").groupBy(
+        "token", "low", "high").applyInArrow(lambda table: _links_within(table, percent), "a long, b long")
+    classes.connect(_linked(pairs, sets, percent).unionAll(near))
 
     first = classes.labelled(distinct.select(*same, "id"), "id", "component").select(*same, "component")
     found = sketches.drop("postings").join(first, same, "left")
