@@ -9,7 +9,7 @@ matrix whose size depends only on the number of predictors.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,6 +36,12 @@ def column_moments(df: DataFrame, columns: list[str]) -> DataFrame:
     return wide.select(stacked)
 
 
+def _deviation(c: str) -> Column:
+    """Population deviation of a column, NULL when all its values are equal:
+    merging partial results can leave a constant column a tiny one."""
+    return F.when(F.min(c) < F.max(c), F.stddev_pop(c))
+
+
 def zscores(df: DataFrame, columns: list[str]) -> DataFrame:
     """Replace each column by ``(x - mean) / std_pop`` over its non-null values.
 
@@ -45,7 +51,7 @@ def zscores(df: DataFrame, columns: list[str]) -> DataFrame:
     no shuffle of the data itself.
     """
     moments = df.agg(*[F.avg(c).alias(f"mean__{c}") for c in columns],
-                     *[F.stddev_pop(c).alias(f"std__{c}") for c in columns]).first()
+                     *[_deviation(c).alias(f"std__{c}") for c in columns]).first()
     out = []
     for c in df.columns:
         if c in columns:
@@ -170,7 +176,7 @@ def standardized_ols_fit(df: DataFrame, columns: list[str], targets: list[str],
 
     aggs = [F.count_if(complete).alias("n")]
     aggs += [F.avg(c).alias(f"mu__{c}") for c in columns]
-    aggs += [F.stddev_pop(c).alias(f"sd__{c}") for c in columns]
+    aggs += [_deviation(c).alias(f"sd__{c}") for c in columns]
     aggs += [F.avg(cc(v)).alias(f"m{i}") for i, v in enumerate(variables)]
     for i, a in enumerate(variables):
         for j in range(i, len(variables)):

@@ -284,8 +284,11 @@ def driver_correlations(inputs: DataFrame, columns: list[str] = CORRELATION_COLU
     aggs = []
     for i, (a, b) in enumerate(pairs):
         both = F.col(a).isNotNull() & F.col(b).isNotNull()
+        x, y = F.when(both, F.col(a)), F.when(both, F.col(b))
+        # corr() fails on a constant column, or gives it a rounding error's.
+        varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
         aggs += [F.count_if(both).alias(f"n{i}"),
-                 F.corr(F.when(both, F.col(a)), F.when(both, F.col(b))).alias(f"r{i}")]
+                 F.when(varies, F.covar_pop(x, y) / (F.stddev_pop(x) * F.stddev_pop(y))).alias(f"r{i}")]
     wide = inputs.agg(*aggs)
     rows = F.inline(F.array(*[
         F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"),

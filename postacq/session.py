@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -50,13 +51,15 @@ def shared_dir(spark: SparkSession, purpose: str) -> str:
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
         base = tempfile.mkdtemp(prefix="postacq-ckpt-")
         spark.conf.set("spark.checkpoint.dir", base)
         spark.sparkContext.setCheckpointDir(base)
     return os.path.join(base.rstrip("/"), f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
-_SHIPPED: set[tuple[int, str]] = set()
+_SHIPPED: set[tuple[str, str]] = set()
 
 
 def ship_package(spark: SparkSession, module) -> None:
@@ -73,7 +76,7 @@ def ship_package(spark: SparkSession, module) -> None:
 
     mod = importlib.import_module(module) if isinstance(module, str) else module
     name = mod.__name__.split(".")[0]
-    key = (id(spark.sparkContext), name)
+    key = (spark.sparkContext.applicationId, name)
     if key in _SHIPPED:
         return
     root = os.path.dirname(os.path.abspath(importlib.import_module(name).__file__))

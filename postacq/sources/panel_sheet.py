@@ -20,22 +20,20 @@ from pyspark.sql import functions as F
 from postacq.operators.panel import METRICS
 
 FIRST_VALUE_COL = 4
-MAX_BROADCAST_HEADERS = 100_000
-
-
-def _bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only if it holds at most ``max_rows`` rows."""
-    return F.broadcast(df) if df.count() <= max_rows else df
 
 
 def read_stacked_blocks(cells: DataFrame, labels: tuple[str, ...] = METRICS) -> DataFrame:
     """``(metric, name, month, value)`` for every figure of a line with a name."""
     sheet = ["workbook", "sheet"]
+    # A header has months from the fourth column on; a practice may be named
+    # like a block, but its line has figures there.
+    dated = (cells.filter((F.col("col") == FIRST_VALUE_COL) & F.col("date").isNotNull())
+             .select(*sheet, F.col("row").alias("header_row")))
     headers = (cells.filter((F.col("col") == 1) & F.col("text").isin(*labels))
-               .select(*sheet, F.col("row").alias("header_row"), F.col("text").alias("metric")))
+               .select(*sheet, F.col("row").alias("header_row"), F.col("text").alias("metric"))
+               .join(dated, [*sheet, "header_row"], "left_semi"))
     nxt = F.lead("header_row").over(Window.partitionBy(*sheet).orderBy("header_row"))
-    blocks = headers.withColumn("next_header", nxt).cache()
-    blocks = _bounded_broadcast(blocks, MAX_BROADCAST_HEADERS)
+    blocks = headers.withColumn("next_header", nxt)
 
     names = (cells.filter((F.col("col") == 1) & F.col("text").isNotNull())
              .select(*sheet, "row", F.col("text").alias("name")))

@@ -1,21 +1,22 @@
 """Explicit schemas and readers for the six input tables.
 
-Every table is read with a declared schema, never inferred, so a changed
-upstream file fails loudly instead of silently re-typing a column.  Only the
-columns a job selects reach the Parquet scan (Catalyst prunes the rest).
+Every table's columns are checked against a declared schema, so a changed
+upstream file fails loudly instead of silently losing or re-typing a column.
+The months of the panel come from its files.  Only the columns a job selects
+reach the Parquet scan (Catalyst prunes the rest).
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-# The monthly panel carries one column per calendar month, named m_YYYY_MM.
-PANEL_FIRST_MONTH = dt.date(2008, 9, 1)
-PANEL_LAST_MONTH = dt.date(2021, 3, 1)
+# The monthly panel carries one column per calendar month, named like this.
+MONTH_COLUMN = re.compile(r"m_[0-9]{4}_(0[1-9]|1[0-2])")
 
 
 def month_range(first: dt.date, last: dt.date) -> list[dt.date]:
@@ -31,11 +32,6 @@ def month_column(month: dt.date) -> str:
     return f"m_{month.year:04d}_{month.month:02d}"
 
 
-def panel_month_columns(first: dt.date = PANEL_FIRST_MONTH,
-                        last: dt.date = PANEL_LAST_MONTH) -> list[str]:
-    return [month_column(m) for m in month_range(first, last)]
-
-
 DEAL_MEASURES = [
     "total_consideration", "multiple_paid", "chairs", "revenue_split",
     "multiple_5y", "sites", "earn_out_period", "deferred_payment",
@@ -56,15 +52,13 @@ NAME_MAP = T.StructType([
 ])
 
 
-def panel_lines_schema(first: dt.date = PANEL_FIRST_MONTH,
-                       last: dt.date = PANEL_LAST_MONTH) -> T.StructType:
-    return T.StructType(
-        [T.StructField("block", T.StringType()),
-         T.StructField("name", T.StringType()),
-         T.StructField("sheet_date", T.DateType()),
-         T.StructField("status", T.StringType())]
-        + [T.StructField(c, T.DoubleType()) for c in panel_month_columns(first, last)]
-    )
+# Followed by the months.
+PANEL_LINES = T.StructType([
+    T.StructField("block", T.StringType()),
+    T.StructField("name", T.StringType()),
+    T.StructField("sheet_date", T.DateType()),
+    T.StructField("status", T.StringType()),
+])
 
 
 WORKBOOK_SHEETS = T.StructType([
@@ -87,7 +81,7 @@ SHEET_CELLS = T.StructType([
 SCHEMAS = {
     "deal_terms": DEAL_TERMS,
     "practice_map": NAME_MAP,
-    "panel_lines": panel_lines_schema(),
+    "panel_lines": PANEL_LINES,
     "scorecard_map": NAME_MAP,
     "workbook_sheets": WORKBOOK_SHEETS,
     "sheet_cells": SHEET_CELLS,
@@ -95,8 +89,27 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``<folder>/<name>.parquet`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(os.path.join(folder, f"{name}.parquet"))
+    """Read ``<folder>/<name>.parquet`` and check its columns."""
+    path = os.path.join(folder, f"{name}.parquet")
+    return spark.read.schema(table_schema(spark, path, name)).parquet(path)
+
+
+def table_schema(spark: SparkSession, path: str, name: str) -> T.StructType:
+    """The columns to read from files of table ``name``: the declared ones
+    and, for the panel, every month that any file has, in calendar order.
+
+    Raises ``ValueError`` when a column is absent or has another type.
+    """
+    panel = name == "panel_lines"
+    there = {f.name: f.dataType for f in spark.read.option("mergeSchema", panel).parquet(path).schema}
+    months = sorted(filter(MONTH_COLUMN.fullmatch, there)) if panel else []
+    if panel and not months:
+        raise ValueError(f"{path} has no month columns")
+    wanted = T.StructType(SCHEMAS[name].fields + [T.StructField(m, T.DoubleType()) for m in months])
+    wrong = [f.name for f in wanted if there.get(f.name) != f.dataType]
+    if wrong:
+        raise ValueError(f"{path}: absent or of another type: {', '.join(wrong)}")
+    return wanted
 
 
 class Tables:

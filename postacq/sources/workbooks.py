@@ -87,14 +87,7 @@ def _decode_catalog(batches):
 
 def read_workbook_cells(spark: SparkSession, folder: str, pattern: str = "*.xlsx") -> DataFrame:
     """Decode every workbook of ``folder`` into the cell table."""
-    files = _files(spark, folder, pattern)
-    # binaryFile packs small files into one split; spread the files so each
-    # decode task gets about one workbook.  Listing paths reads no content.
-    n_files = _files(spark, folder, pattern).select("path").count()
-    target = min(n_files, spark.sparkContext.defaultParallelism * 4)
-    if target > files.rdd.getNumPartitions():
-        files = files.repartitionByRange(target, "path")
-    return files.mapInArrow(_decode_cells, SHEET_CELLS)
+    return _files(spark, folder, pattern).mapInArrow(_decode_cells, SHEET_CELLS)
 
 
 def read_sheet_catalog(spark: SparkSession, folder: str, pattern: str = "*.xlsx") -> DataFrame:

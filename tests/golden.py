@@ -11,7 +11,9 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from postacq.sources.tables import SCHEMAS, month_column, month_range, PANEL_FIRST_MONTH, PANEL_LAST_MONTH
+from pyspark.sql import types as T
+
+from postacq.sources.tables import SCHEMAS, month_column, month_range
 
 D = dt.date
 DEALS = [  # deal_id, name, deal_date, consideration, multiple_paid
@@ -35,11 +37,12 @@ SCORECARDS = {  # years 0..4: revenue, actual EBITDA, expected EBITDA
     "Cedar": ([300, 0, 320, 0, 0], [30, 0, 0, 0, 0], [30, 0, 40, 0, 0]),
 }
 WORKBOOK = "summaries.xlsx"
+MONTHS = month_range(dt.date(2008, 9, 1), dt.date(2021, 3, 1))
 
 
 def _panel_row(block, name, sheet_date, values):
     row = {"block": block, "name": name, "sheet_date": sheet_date, "status": None}
-    for m in month_range(PANEL_FIRST_MONTH, PANEL_LAST_MONTH):
+    for m in MONTHS:
         row[month_column(m)] = values.get(m)
     return row
 
@@ -77,6 +80,8 @@ def write_golden(spark, folder: str) -> str:
               "workbook_sheets": sheets, "sheet_cells": cells, "scorecard_map": sheet_map}
     for name, rows in tables.items():
         schema = SCHEMAS[name]
+        if name == "panel_lines":
+            schema = T.StructType(schema.fields + [T.StructField(month_column(m), T.DoubleType()) for m in MONTHS])
         data = [tuple(r.get(f.name) for f in schema.fields) for r in rows]
         spark.createDataFrame(data, schema).coalesce(1).write.parquet(
             os.path.join(folder, f"{name}.parquet"))
