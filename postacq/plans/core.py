@@ -95,30 +95,54 @@ def modeled_ebitda(master: DataFrame, cards: DataFrame) -> DataFrame:
             .select("deal_id", "year_index", F.col("actual_ebitda").alias("modeled_ebitda")))
 
 
-def ebitda_variance(rollup: DataFrame, cards: DataFrame, audit: DataFrame,
-                    cutoff: dt.date = CUTOFF, horizon: int = HORIZON_YEARS) -> DataFrame:
-    """Actual against expected EBITDA for completed years 1 to ``horizon``.
+def weighted_variance(rollup: DataFrame, cards: DataFrame, audit: DataFrame,
+                      cutoff: dt.date = CUTOFF, horizon: int = HORIZON_YEARS,
+                      by_name: bool = False) -> DataFrame:
+    """Actual against expected EBITDA for completed years 1 to ``horizon``,
+    with ``weight``: how many rows of the variance report are like this one.
+
+    The report repeats a deal's year for every practice name, every dated
+    revenue line and every pair of scorecard sheets.  Here these are counted
+    before the joins, so rows grow with deal-years.  ``by_name`` keeps the
+    practice names apart.
 
     The EBITDA roll-up decides which practice-years exist; its sums are not
     reported.  Values come from the scorecards (NULL when there is none).  A
     year counts only if the deal date plus ``year_no`` years is strictly
-    before the cutoff.  The deal-date join and the cutoff come first so the
-    scorecard joins only see surviving practice-years.  Not sorted; see
-    ``sorted_variance``.
+    before the cutoff.
     """
-    spine = (rollup.filter((F.col("metric") == P.EBITDA)
-                           & F.col("year_index").between(0, horizon - 1))
-             .select("name", "deal_id", "year_index"))
-    dated = (spine.join(audit.select("deal_id", "deal_date"), "deal_id")
-             .filter(anniversary(F.col("deal_date"), F.col("year_index") + 1) < F.lit(cutoff)))
-    expected = cards.select("deal_id", "year_index", "expected_ebitda")
-    actual = cards.select("deal_id", "year_index", "actual_ebitda")
-    joined = (dated.join(expected, ["deal_id", "year_index"], "left")
-              .join(actual, ["deal_id", "year_index"], "left"))
+    year = ["deal_id", "year_index"]
+    key = ["name", *year] if by_name else year
+    spine = rollup.filter((F.col("metric") == P.EBITDA) & F.col("year_index").between(0, horizon - 1))
+    # The roll-up has one row for each name of a deal-year.
+    spine = (spine.select(*key, F.lit(1).cast("long").alias("names")) if by_name
+             else spine.groupBy(*key).agg(F.count(F.lit(1)).alias("names")))
+    lines = audit.groupBy("deal_id", "deal_date").agg(F.count(F.lit(1)).alias("lines"))
+    joined = (spine.join(lines, "deal_id")
+              .filter(anniversary(F.col("deal_date"), F.col("year_index") + 1) < F.lit(cutoff)))
+    weight = F.col("names") * F.col("lines")
+    for figure in ("expected_ebitda", "actual_ebitda"):
+        sheets = cards.groupBy(*year, figure).agg(F.count(F.lit(1)).alias(f"{figure}_sheets"))
+        joined = joined.join(sheets, year, "left")
+        weight = weight * F.coalesce(f"{figure}_sheets", F.lit(1))
     delta, delta_pct = plan_variance(F.col("expected_ebitda"), F.col("actual_ebitda"))
     return joined.select(
-        "name", "deal_id", (F.col("year_index") + 1).cast("int").alias("year_no"),
-        "actual_ebitda", "expected_ebitda", delta.alias("delta"), delta_pct.alias("delta_pct"))
+        *key[:-1], (F.col("year_index") + 1).cast("int").alias("year_no"),
+        "actual_ebitda", "expected_ebitda", delta.alias("delta"), delta_pct.alias("delta_pct"),
+        weight.alias("weight"))
+
+
+def ebitda_variance(rollup: DataFrame, cards: DataFrame, audit: DataFrame,
+                    cutoff: dt.date = CUTOFF, horizon: int = HORIZON_YEARS) -> DataFrame:
+    """The variance report: each row of ``weighted_variance`` by name, as
+    often as it counts.  Not sorted; see ``sorted_variance``.
+
+    Rows are dealt out by name before they are repeated, so a deal with many
+    names does not stay in one task.
+    """
+    rows = weighted_variance(rollup, cards, audit, cutoff, horizon, by_name=True)
+    dealt = rows.repartition("deal_id", "year_no", "name")
+    return dealt.select("*", F.explode(F.sequence(F.lit(1).cast("long"), "weight"))).drop("weight", "col")
 
 
 def sorted_variance(variance: DataFrame) -> DataFrame:
@@ -138,14 +162,6 @@ def pair_years(df: DataFrame, key: list[str], year_col: str, first: int, last: i
     return side(last).join(side(first), key)
 
 
-def ebitda_change(variance: DataFrame, first: int = FIRST_YEAR, last: int = LAST_YEAR) -> DataFrame:
-    """Year ``last`` minus year ``first`` actual EBITDA per deal (names ignored)."""
-    paired = pair_years(variance, ["deal_id"], "year_no", first, last, ["actual_ebitda"])
-    y1, y3 = F.col(f"actual_ebitda_y{first}"), F.col(f"actual_ebitda_y{last}")
-    return paired.select("deal_id", y3.alias("ebitda_y3"), y1.alias("ebitda_y1"),
-                         (y3 - y1).alias("ebitda_diff"))
-
-
 def growth_features_all(cards: DataFrame, master: DataFrame,
                         first_index: int = FIRST_YEAR - 1,
                         last_index: int = LAST_YEAR - 1) -> DataFrame:
@@ -293,6 +309,15 @@ class Analysis:
     def variance(self) -> DataFrame:
         return ebitda_variance(self.rollup, self.cards, self.audit, self.cutoff, self.horizon)
 
+    @cached_property
+    def deal_years(self) -> DataFrame:
+        return weighted_variance(self.rollup, self.cards, self.audit, self.cutoff, self.horizon)
+
+    @cached_property
+    def practice_years(self) -> DataFrame:
+        return weighted_variance(self.rollup, self.cards, self.audit, self.cutoff, self.horizon,
+                                 by_name=True)
+
     @cached_property
     def features_all(self) -> DataFrame:
         return growth_features_all(self.cards, self.master)

@@ -65,9 +65,14 @@ def ebitda_variance(spark: SparkSession, folder: str) -> DataFrame:
     return C.sorted_variance(_a(spark, folder).variance)
 
 
-def ebitda_change(spark: SparkSession, folder: str) -> DataFrame:
-    """Year-3 minus year-1 actual EBITDA per deal from the variance report."""
-    return C.ebitda_change(_a(spark, folder).variance)
+def deal_ebitda_change(spark: SparkSession, folder: str) -> DataFrame:
+    """Year-3 minus year-1 actual EBITDA, one row per deal."""
+    return R.deal_ebitda_change(deal_year_plan(spark, folder))
+
+
+def deal_ebitda_yearly_change(spark: SparkSession, folder: str) -> DataFrame:
+    """Change in actual EBITDA from each completed year to the next, per deal."""
+    return R.deal_ebitda_yearly_change(deal_year_plan(spark, folder))
 
 
 def growth_features_all(spark: SparkSession, folder: str) -> DataFrame:
@@ -174,33 +179,28 @@ def scorecard_vs_panel_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def plan_attainment_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """Deal-years that missed, beat or met plan, per year since acquisition."""
-    return R.plan_attainment_by_year(_a(spark, folder).variance)
+    return R.plan_attainment_by_year(_a(spark, folder).deal_years)
 
 
 def attainment_by_vintage(spark: SparkSession, folder: str) -> DataFrame:
     """Plan attainment by acquisition year and year since acquisition."""
     a = _a(spark, folder)
-    return R.attainment_by_vintage(a.variance, a.audit)
+    return R.attainment_by_vintage(a.deal_years, a.audit)
 
 
 def deal_plan_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Per deal, total plan and actual EBITDA over its completed years."""
-    return R.deal_plan_totals(_a(spark, folder).variance)
+    return R.deal_plan_totals(_a(spark, folder).deal_years)
 
 
 def top_shortfalls(spark: SparkSession, folder: str) -> DataFrame:
     """The twenty deals with the largest total shortfall against plan."""
-    return R.top_shortfalls(_a(spark, folder).variance)
-
-
-def ebitda_yoy_change(spark: SparkSession, folder: str) -> DataFrame:
-    """Year-over-year change in actual EBITDA per deal."""
-    return R.ebitda_yoy_change(_a(spark, folder).variance)
+    return R.top_shortfalls(_a(spark, folder).deal_years)
 
 
 def ebitda_variance_wide(spark: SparkSession, folder: str) -> DataFrame:
     """Shortfall share of each completed year side by side per practice and deal."""
-    return R.ebitda_variance_wide(_a(spark, folder).variance)
+    return R.ebitda_variance_wide(_a(spark, folder).practice_years)
 
 
 def variance_quantiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -327,7 +327,7 @@ def acquisition_analysis_run(spark: SparkSession, folder: str) -> DataFrame:
 def deal_year_plan(spark: SparkSession, folder: str) -> DataFrame:
     """Plan against actual EBITDA per deal and completed year, each sheet counted once."""
     a = _a(spark, folder)
-    return R.deal_year_plan(a.variance, a.cards)
+    return R.deal_year_plan(a.deal_years, a.cards)
 
 
 def quarantine_panel_lines(spark: SparkSession, folder: str) -> DataFrame:

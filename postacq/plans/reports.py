@@ -9,14 +9,14 @@ product.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postacq.functions.metrics import cagr, nan_to_null, safe_ratio, zero_to_null
 from postacq.functions.periods import month_diff, month_label, relative_year
 from postacq.operators import panel as P
 from postacq.operators import scorecard as S
-from postacq.plans.core import CORRELATION_COLUMNS, FEATURES, pair_years
+from postacq.plans.core import CORRELATION_COLUMNS, FEATURES, FIRST_YEAR, LAST_YEAR, pair_years
 from postacq.sources.tables import DEAL_MEASURES
 
 
@@ -45,33 +45,47 @@ def date_mismatch_report(audit: DataFrame) -> DataFrame:
 
 # ---- plan attainment ------------------------------------------------------
 
+def _rows(condition) -> Column:
+    """Rows of the variance report that meet a condition, from weighted ones."""
+    return F.sum(F.when(condition, F.col("weight")).otherwise(0))
+
+
+def _mean_delta_pct(condition) -> Column:
+    """Mean of the known ``delta_pct`` of those rows."""
+    known = condition & F.col("delta_pct").isNotNull()
+    return (F.sum(F.when(known, F.col("delta_pct") * F.col("weight")))
+            / F.sum(F.when(known, F.col("weight"))))
+
+
 def plan_attainment_by_year(variance: DataFrame) -> DataFrame:
+    """How many rows of the variance report missed or beat their plan, per
+    year.  ``variance`` has weighted rows."""
     d = F.col("delta")
     return variance.groupBy("year_no").agg(
-        F.count(F.lit(1)).alias("rows"),
+        F.sum("weight").alias("rows"),
         F.countDistinct("deal_id").alias("deals"),
-        F.count_if(d > 0).alias("shortfalls"),
-        F.count_if(d < 0).alias("beats"),
-        F.count_if(d == 0).alias("on_plan"),
-        F.count_if(d.isNull()).alias("unknown"),
-        F.avg("delta_pct").alias("mean_delta_pct"))
+        _rows(d > 0).alias("shortfalls"),
+        _rows(d < 0).alias("beats"),
+        _rows(d == 0).alias("on_plan"),
+        _rows(d.isNull()).alias("unknown"),
+        _mean_delta_pct(F.lit(True)).alias("mean_delta_pct"))
 
 
 def attainment_by_vintage(variance: DataFrame, audit: DataFrame) -> DataFrame:
     """Plan attainment by acquisition year and year since acquisition.
 
-    Every variance row pairs with every audit row of its deal.  Both sides
-    are reduced to per-deal counts and sums first; the join then multiplies
-    aggregates instead of rows.
+    Every row of the variance report pairs with every audit row of its deal.
+    ``variance`` has weighted rows, and both sides are reduced to per-deal
+    counts and sums first; the join then multiplies aggregates.
     """
     both = F.col("expected_ebitda").isNotNull() & F.col("actual_ebitda").isNotNull()
     per_deal_year = variance.groupBy("deal_id", "year_no").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(F.col("delta") > 0).alias("short"),
-        F.count_if(F.col("delta") < 0).alias("beat"),
-        F.count_if(both).alias("n_both"),
-        F.sum(F.when(both, F.col("expected_ebitda"))).alias("exp"),
-        F.sum(F.when(both, F.col("actual_ebitda"))).alias("act"))
+        F.sum("weight").alias("n"),
+        _rows(F.col("delta") > 0).alias("short"),
+        _rows(F.col("delta") < 0).alias("beat"),
+        _rows(both).alias("n_both"),
+        F.sum(F.when(both, F.col("expected_ebitda") * F.col("weight"))).alias("exp"),
+        F.sum(F.when(both, F.col("actual_ebitda") * F.col("weight"))).alias("act"))
     per_deal_vintage = (audit.groupBy("deal_id", F.year("deal_date").alias("vintage"))
                         .agg(F.count(F.lit(1)).alias("k")))
     k = F.col("k")
@@ -104,13 +118,14 @@ def deal_plan_totals(variance: DataFrame) -> DataFrame:
 
 
 def top_shortfalls(variance: DataFrame, top: int = 20) -> DataFrame:
-    """The ``top`` deals with the largest total shortfall against plan.
+    """The ``top`` deals with the largest total shortfall against plan, from
+    weighted variance rows.
 
     ``orderBy`` followed by ``limit`` plans as a per-partition top-k, so no
     full sort happens; the rank is numbered on the ``top`` surviving rows.
     """
     totals = (variance.filter(F.col("delta").isNotNull())
-              .groupBy("deal_id").agg(F.sum("delta").alias("total_shortfall"),
+              .groupBy("deal_id").agg(F.sum(F.col("delta") * F.col("weight")).alias("total_shortfall"),
                                       F.countDistinct("year_no").cast("int").alias("years")))
     order = [F.desc("total_shortfall"), F.asc("deal_id")]
     best = totals.orderBy(*order).limit(top)
@@ -118,20 +133,35 @@ def top_shortfalls(variance: DataFrame, top: int = 20) -> DataFrame:
                        "deal_id", "total_shortfall", "years")
 
 
-def ebitda_yoy_change(variance: DataFrame, horizon: int = 5) -> DataFrame:
-    cur = variance.select("deal_id", "year_no", "actual_ebitda").filter(
-        F.col("year_no").between(2, horizon))
-    prior = variance.select("deal_id", (F.col("year_no") + 1).alias("year_no"),
-                            F.col("actual_ebitda").alias("prior_ebitda")).filter(
-        F.col("year_no").between(2, horizon))
-    return cur.join(prior, ["deal_id", "year_no"]).select(
-        "deal_id", "year_no", "actual_ebitda", "prior_ebitda",
-        (F.col("actual_ebitda") - F.col("prior_ebitda")).alias("change"))
+def deal_ebitda_change(plan: DataFrame, first: int = FIRST_YEAR, last: int = LAST_YEAR) -> DataFrame:
+    """Actual EBITDA of year ``last`` less that of year ``first``, one row for
+    each deal that has both years in ``deal_year_plan``."""
+    def year(number):
+        return F.max(F.when(F.col("year_no") == number, F.col("actual_ebitda")))
+
+    return (plan.filter(F.col("year_no").isin(first, last)).groupBy("deal_id")
+            .agg(year(last).alias(f"ebitda_y{last}"), year(first).alias(f"ebitda_y{first}"),
+                 F.count(F.lit(1)).alias("years"))
+            .filter("years = 2").drop("years")
+            .withColumn("ebitda_diff", F.col(f"ebitda_y{last}") - F.col(f"ebitda_y{first}")))
+
+
+def deal_ebitda_yearly_change(plan: DataFrame) -> DataFrame:
+    """Actual EBITDA of each deal's year less that of the year before, where
+    ``deal_year_plan`` has both."""
+    years = Window.partitionBy("deal_id").orderBy("year_no")
+    return (plan.select("deal_id", "year_no", "actual_ebitda",
+                        F.lag("actual_ebitda").over(years).alias("prior_ebitda"),
+                        F.lag("year_no").over(years).alias("prior_year"))
+            .filter("prior_year = year_no - 1").drop("prior_year")
+            .withColumn("change", F.col("actual_ebitda") - F.col("prior_ebitda")))
 
 
 def ebitda_variance_wide(variance: DataFrame, horizon: int = 5) -> DataFrame:
+    """Mean shortfall share of each practice, a column per year, from
+    weighted variance rows by name."""
     return variance.groupBy("name", "deal_id").agg(*[
-        F.avg(F.when(F.col("year_no") == y, F.col("delta_pct"))).alias(f"delta_pct_y{y}")
+        _mean_delta_pct(F.col("year_no") == y).alias(f"delta_pct_y{y}")
         for y in range(1, horizon + 1)])
 
 
