@@ -150,9 +150,9 @@ def deal_ebitda_yearly_change(plan: DataFrame) -> DataFrame:
     """Actual EBITDA of each deal's year less that of the year before, where
     ``deal_year_plan`` has both."""
     years = Window.partitionBy("deal_id").orderBy("year_no")
+    prior = F.lag(F.struct("year_no", "actual_ebitda")).over(years)
     return (plan.select("deal_id", "year_no", "actual_ebitda",
-                        F.lag("actual_ebitda").over(years).alias("prior_ebitda"),
-                        F.lag("year_no").over(years).alias("prior_year"))
+                        prior["actual_ebitda"].alias("prior_ebitda"), prior["year_no"].alias("prior_year"))
             .filter("prior_year = year_no - 1").drop("prior_year")
             .withColumn("change", F.col("actual_ebitda") - F.col("prior_ebitda")))
 
