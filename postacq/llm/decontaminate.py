@@ -15,8 +15,9 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql.types import StructType
 
-from postacq.llm.common import pieces, prepare, text_buffers, word_hashes
+from postacq.llm.common import pieces, prepare, stored, text_buffers, word_hashes
 
 # Letters and digits; every character above ASCII is part of a word.
 LETTERS = np.ones(256, bool)
@@ -107,18 +108,17 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, window: int = 10,
     """Per document the number of its words and all its matches.
 
     A match has the item's ID, its first word in the item and in the document
-    (from 0) and its length in words.  Null and empty texts have no words;
-    a document without an ID or with one that repeats has a row of its own
-    as long as the benchmark fits one block; items without an ID match too.
+    (from 0) and its length in words.  Null and empty texts have no words.
+    Every document has a row of its own, also without an ID or with one that
+    repeats; items without an ID match too.
     """
     spark = documents.sparkSession
     prepare(spark)
     items = benchmark.select(F.col(item_id_column).cast("string").alias("id"),
                              F.coalesce(item_text_column, F.lit("")).alias("text"))
     rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    kind = rows.schema["id"].dataType.simpleString()
 
-    def block(part: DataFrame) -> DataFrame:
+    def block(part: DataFrame, rows: DataFrame) -> DataFrame:
         table = part.toArrow()
         texts = table["text"].combine_chunks()
         tests = spark.sparkContext.broadcast(TestSuffixes(table["id"].to_pylist(), texts, window))
@@ -139,15 +139,20 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, window: int = 10,
                 lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), found)
                 yield pa.record_batch([batch.column("id"), pa.array(counts, pa.int64()), lists], ["id", "n_words", "matches"])
 
-        return rows.mapInArrow(find, f"id {kind}, n_words long, matches {MATCHES}")
+        found = StructType.fromDDL(f"n_words long, matches {MATCHES}")
+        return rows.mapInArrow(find, StructType([rows.schema["id"], *found]))
 
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = 1 + total // (2 * BLOCK_WORDS)
-    parts = [block(items.filter(F.pmod(F.xxhash64("text"), F.lit(blocks)) == k)) for k in range(blocks)]
-    found = reduce(DataFrame.unionAll, parts)
-    if blocks > 1:
-        found = found.groupBy("id").agg(F.max("n_words").alias("n_words"), F.flatten(F.collect_list("matches")).alias("matches"))
-    return found.withColumnRenamed("id", id_column)
+    if blocks == 1:
+        return block(items, rows).withColumnRenamed("id", id_column)
+    # Stored, so that a document has the same number for every block.
+    rows = stored(rows.withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
+    texts = rows.select(F.col("row").alias("id"), "text")
+    parts = [block(items.filter(F.pmod(F.xxhash64("text"), F.lit(blocks)) == k), texts) for k in range(blocks)]
+    found = reduce(DataFrame.unionAll, parts).groupBy(F.col("id").alias("row")).agg(
+        F.max("n_words").alias("n_words"), F.flatten(F.collect_list("matches")).alias("matches"))
+    return rows.select("row", F.col("id").alias(id_column)).join(found, "row").drop("row")
 
 
 def words_hit(matches: Column) -> Column:

@@ -101,3 +101,16 @@ def test_nearest_vectors(spark):
         hits += len(set(near) & {i for i in np.lexsort((np.arange(300), -score)).tolist() if i != q}.intersection(
             [i for i in np.lexsort((np.arange(300), -score)).tolist() if i != q][:5]))
     assert len(found) == 6 and hits >= 0.9 * 30
+
+
+def test_every_document_has_its_own_passages(spark, monkeypatch):
+    docs = spark.createDataFrame([(None, "one two three"), (None, "four"), (1, "x one two three"), (1, "five six"), (2, None)],
+                                 "doc_id long, text string")
+    items = spark.createDataFrame([("a", "one two three"), ("b", "five six")], "item_id string, text string")
+    found = []
+    for words in (decontaminate.BLOCK_WORDS, 5):
+        monkeypatch.setattr(decontaminate, "BLOCK_WORDS", words)
+        rows = decontaminate.find_passages(docs, items).collect()
+        found.append(sorted((r.doc_id or 0, r.n_words, [tuple(m) for m in r.matches]) for r in rows))
+    assert found[0] == found[1] == [(0, 1, []), (0, 3, [("a", 0, 0, 3)]), (1, 2, [("b", 0, 0, 2)]),
+                                    (1, 4, [("a", 0, 1, 3)]), (2, 0, [])]
