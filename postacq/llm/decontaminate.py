@@ -164,9 +164,9 @@ def words_hit(matches: Column) -> Column:
         F.greatest(a["end"], m["end"]).alias("end")))["hit"]
 
 
-def remove_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = 10, id_column: str = "doc_id",
-                        text_column: str = "text") -> DataFrame:
+def remove_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = 10, text_column: str = "text") -> DataFrame:
     """The documents, all columns kept, without those that hold a passage of
-    the benchmark.  Documents without an ID stay."""
-    hit = find_passages(documents, benchmark, window, id_column, text_column).filter(F.size("matches") > 0)
-    return documents.join(hit.select(id_column).distinct(), id_column, "left_anti").select(documents.columns)
+    the benchmark.  Each row is judged by its own text, whatever its ID."""
+    rows = documents.select(F.struct(*documents.columns).alias("row"), F.col(text_column).alias("text"))
+    found = find_passages(rows, benchmark, window, "row", "text")
+    return found.filter(F.size("matches") == 0).select("row.*")

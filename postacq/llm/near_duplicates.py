@@ -274,7 +274,13 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80, id_
 def keep_first(documents: DataFrame, words: int = 5, percent: int = 80, id_column: str = "doc_id",
                text_column: str = "text") -> DataFrame:
     """The documents, all columns kept, with one of each group of near
-    duplicates: that with the smallest ID.  Rows without an ID stay."""
-    found = near_duplicates(documents, words, percent, id_column, text_column)
-    extra = found.filter(F.col("component_id") != F.col(id_column)).select(id_column).distinct()
-    return documents.join(extra, id_column, "left_anti").select(documents.columns)
+    duplicates: that with the smallest ID.  Each row counts as a document,
+    also without an ID or with one that repeats."""
+    row = F.struct(*documents.columns).alias("row")
+    # Stored, so that a document keeps its number.
+    rows = stored(documents.select(F.monotonically_increasing_id().alias("number"), row), "numbered-documents")
+    texts = rows.select("number", F.col("row")[text_column].alias("text"), F.col("row")[id_column].alias("id"))
+    groups = near_duplicates(texts, words, percent, "number", "text").join(texts.select("number", "id"), "number")
+    first = F.min(F.struct(F.isnull("id").alias("unnamed"), "id", "number")).alias("first")
+    kept = groups.groupBy("component_id").agg(first).select("first.number")
+    return rows.join(kept, "number", "left_semi").select("row.*")

@@ -91,9 +91,12 @@ def _features(kind: str, span: Column) -> list[Column]:
 
 
 def find_candidates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Per document its base spans (kind, start, end) and the candidates with
-    their features and whether they cover part of a base span."""
+    """Per document its base spans (kind, start, end), the candidates with
+    their features and whether they cover part of a base span, and whether it
+    is held out from training."""
     rows = documents.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
+    # Copies of a text fall on the same side.
+    rows = rows.withColumn("held", F.pmod(F.xxhash64("text"), F.lit(5)) == 0)
     text = F.col("text")
     patterns = PATTERNS | {f"loose_{kind}": pattern for kind, pattern in LOOSE.items()}
 
@@ -106,7 +109,7 @@ def find_candidates(documents: DataFrame, id_column: str = "doc_id", text_column
         pieces = F.when(F.size(f"{name}_found") > 0, F.split(text, patterns[name], -1))
         return F.coalesce(pieces, F.array().cast("array<string>")).alias(f"{name}_between")
 
-    rows = rows.select("id", "text", *map(found, patterns))
+    rows = rows.select("id", "held", "text", *map(found, patterns))
     rows = rows.select("*", *map(between, patterns)).drop("text")
 
     def exact(number: int, kind: str) -> Column:
@@ -125,7 +128,7 @@ def find_candidates(documents: DataFrame, id_column: str = "doc_id", text_column
     def proposed(kind: str) -> Column:
         return F.transform(_spans(f"loose_{kind}"), lambda s: candidate(kind, s))
 
-    return rows.select("id", "base", F.concat(*map(proposed, LOOSE)).alias("candidates"))
+    return rows.select("id", "held", "base", F.concat(*map(proposed, LOOSE)).alias("candidates"))
 
 
 @dataclass
@@ -142,12 +145,12 @@ class Selector:
 
 
 def fit(candidates: DataFrame, precision: float = 0.95) -> Selector:
-    """Fit to all candidates; one document in five only sets the threshold.
+    """Fit to all candidates; one text in five only sets the threshold.
 
     The features have few values, so what reaches the driver is a bounded
     table of their combinations.
     """
-    rows = candidates.select((F.pmod(F.xxhash64("id"), F.lit(5)) == 0).alias("held"), F.explode("candidates").alias("c"))
+    rows = candidates.select("held", F.explode("candidates").alias("c"))
     counts = rows.groupBy("held", *[F.col("c")[f].alias(f) for f in FEATURES]).agg(
         F.count_if(F.col("c.known")).alias("yes"), F.count_if(~F.col("c.known")).alias("no")).orderBy("held", *FEATURES)
     table = np.array([tuple(r) for r in counts.collect()], np.int64).reshape(-1, len(FEATURES) + 3)
@@ -181,13 +184,13 @@ def number_of(kind: str, spans: Column) -> Column:
     return F.size(F.filter(spans, lambda s: s["kind"] == KINDS.index(kind))).cast("long")
 
 
-def redact(documents: DataFrame, precision: float = 0.95, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def redact(documents: DataFrame, precision: float = 0.95, text_column: str = "text") -> DataFrame:
     """The documents, all columns kept, with ``[EMAIL]``, ``[IP]``, ``[CARD]``
     or ``[PHONE]`` for each span; of spans that overlap the first one counts
-    and hides them all.  Rows without an ID are left as they are."""
-    found = find_spans(documents, precision, id_column, text_column).filter(F.size("spans") > 0)
-    found = found.groupBy(F.col(id_column).alias("_id")).agg(F.first("spans").alias("_spans"))
-    text, marks = F.col(text_column), F.array(*[F.lit(f"[{k.upper()}]") for k in KINDS])
+    and hides them all.  Each row has its own spans, whatever its ID."""
+    rows = documents.select(F.struct(*documents.columns).alias("row"), F.col(text_column).alias("text"))
+    found = find_spans(rows, precision, "row", "text")
+    text, marks = F.col("row")[text_column], F.array(*[F.lit(f"[{k.upper()}]") for k in KINDS])
     first = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
 
     def hide(state: Column, span: Column) -> Column:
@@ -195,6 +198,5 @@ def redact(documents: DataFrame, precision: float = 0.95, id_column: str = "doc_
             F.substring(text, state["at"] + 1, span["start"] - state["at"]), F.get(marks, span["kind"])))
         return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.concat(state["out"], mark).alias("out"))
 
-    clean = F.aggregate("_spans", first, hide, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))
-    joined = documents.join(found, documents[id_column] == F.col("_id"), "left")
-    return joined.withColumn(text_column, F.when(F.col("_id").isNull(), text).otherwise(clean)).select(documents.columns)
+    clean = F.aggregate("spans", first, hide, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))
+    return found.select(*[clean.alias(c) if c == text_column else F.col("row")[c].alias(c) for c in documents.columns])

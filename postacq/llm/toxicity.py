@@ -263,6 +263,26 @@ def fit(documents: DataFrame, labels: DataFrame, usable: Column | None = None, i
     return train(sample["text"].to_pylist(), sample["label"].to_pylist(), share if 0 < share < 1 else None)
 
 
+class _Rater:
+    """Scores texts batch by batch and remembers the words' values."""
+
+    def __init__(self, model: Model):
+        self.model, self.known = model, {}
+
+    def rate(self, texts: pa.Array) -> tuple[np.ndarray, list[str | None]]:
+        """Each text's score and the word that decides it."""
+        bags = [units(t or "") for t in texts.to_pylist()]
+        new = set().union(*bags)
+        if len(self.known) + len(new) > CACHE_SIZE:
+            self.known.clear()
+        new = list(new - self.known.keys())
+        if new:
+            self.known.update(zip(new, self.model.words(new).tolist()))
+        worst = [max(bag, key=self.known.__getitem__, default=None) for bag in bags]
+        top = np.array([self.model.bias if w is None else self.known[w] for w in worst])
+        return self.model.probability(top), worst
+
+
 def score(documents: DataFrame, model: Model, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per document: the ID column, ``score`` from 0 to 1 and
     ``worst``, the word that decides it.  Whole texts count; a text without
@@ -272,27 +292,24 @@ def score(documents: DataFrame, model: Model, id_column: str = "doc_id", text_co
     rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, known = shared.value, {}
+        rater = _Rater(shared.value)
         for batch in pieces(batches, "text", 2 << 20):
-            bags = [units(t or "") for t in batch.column("text").to_pylist()]
-            new = set().union(*bags)
-            if len(known) + len(new) > CACHE_SIZE:
-                known.clear()
-            new = list(new - known.keys())
-            if new:
-                known.update(zip(new, model.words(new).tolist()))
-            worst = [max(bag, key=known.__getitem__, default=None) for bag in bags]
-            top = np.array([model.bias if w is None else known[w] for w in worst])
-            yield pa.record_batch([batch.column("id"), pa.array(model.probability(top)), pa.array(worst, pa.string())],
-                                  ["id", "score", "worst"])
+            scores, worst = rater.rate(batch.column("text"))
+            yield pa.record_batch([batch.column("id"), pa.array(scores), pa.array(worst, pa.string())], ["id", "score", "worst"])
 
     kind = rows.schema["id"].dataType.simpleString()
     return rows.mapInArrow(rate, f"id {kind}, score double, worst string").withColumnRenamed("id", id_column)
 
 
-def remove_toxic(documents: DataFrame, model: Model, id_column: str = "doc_id", text_column: str = "text",
-                 limit: float = 0.5) -> DataFrame:
-    """The documents, all columns kept, that score below ``limit``.  Rows
-    without an ID stay."""
-    toxic = score(documents, model, id_column, text_column).filter(F.col("score") >= limit)
-    return documents.join(toxic.select(id_column).distinct(), id_column, "left_anti").select(documents.columns)
+def remove_toxic(documents: DataFrame, model: Model, text_column: str = "text", limit: float = 0.5) -> DataFrame:
+    """The documents, all columns kept, that score below ``limit``.  Each row
+    is judged by its own text, whatever its ID."""
+    prepare(documents.sparkSession)
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rater = _Rater(shared.value)
+        for batch in pieces(batches, text_column, 2 << 20):
+            yield batch.filter(pa.array(rater.rate(batch.column(text_column))[0] < limit))
+
+    return documents.mapInArrow(keep, documents.schema)

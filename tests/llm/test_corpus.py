@@ -58,11 +58,15 @@ def test_repeated_windows(length):
     assert [parts[i] for i in sorter.verified_order()] == sorted(parts)
 
 
-def test_toxic_words_with_inserted_letters():
+def _insult_model():
     rng = random.Random(3)
     clean = ["".join(rng.choice("aeioutnrs") for _ in range(rng.randrange(3, 9))) for _ in range(400)]
     texts = [" ".join(rng.sample(clean, 20) + (["blockhead"] if i % 3 == 0 else [])) for i in range(300)]
-    model = toxicity.train(texts, [int(i % 3 == 0) for i in range(300)])
+    return toxicity.train(texts, [int(i % 3 == 0) for i in range(300)])
+
+
+def test_toxic_words_with_inserted_letters():
+    model = _insult_model()
     value = model.probability(model.words(["blockhead", "blockkhead", "senator"]))
     assert value[0] > 0.5 and value[1] > 0.5 > value[2]
     assert toxicity.train([], []).words(["a"]).shape == (1,)
@@ -114,3 +118,22 @@ def test_every_document_has_its_own_passages(spark, monkeypatch):
         found.append(sorted((r.doc_id or 0, r.n_words, [tuple(m) for m in r.matches]) for r in rows))
     assert found[0] == found[1] == [(0, 1, []), (0, 3, [("a", 0, 0, 3)]), (1, 2, [("b", 0, 0, 2)]),
                                     (1, 4, [("a", 0, 1, 3)]), (2, 0, [])]
+
+
+def test_every_row_has_its_own_decision(spark):
+    def left(stage, *texts):
+        # "row" is a column like any other.
+        docs = spark.createDataFrame([(i, t, "kept") for i, t in texts], "doc_id long, text string, row string")
+        kept = stage(docs)
+        assert kept.columns == docs.columns
+        return sorted((r.doc_id or 0, r.text, r.row) for r in kept.collect())
+
+    model, words = _insult_model(), "one two three four five six seven"
+    items = spark.createDataFrame([("a", words)], "item_id string, text string")
+    assert left(lambda d: toxicity.remove_toxic(d, model), (None, "senator blockhead"), (1, "blockhead"), (1, "senator")) == [
+        (1, "senator", "kept")]
+    assert left(lambda d: decontaminate.remove_contaminated(d, items), (None, words), (1, words), (1, "one")) == [(1, "one", "kept")]
+    assert left(near_duplicates.keep_first, (None, words), (3, words), (2, words), (2, words), (3, "one"), (None, "two")) == [
+        (0, "two", "kept"), (2, words, "kept"), (3, "one", "kept")]
+    assert left(personal_data.redact, (None, "to a@b.com"), (1, "mail for x@y.org"), (1, "1.2.3.4")) == [
+        (0, "to [EMAIL]", "kept"), (1, "[IP]", "kept"), (1, "mail for [EMAIL]", "kept")]
