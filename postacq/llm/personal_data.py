@@ -2,11 +2,12 @@
 
 Exact patterns with their checks (number of digits, Luhn, address range) give
 the base spans.  Looser generators propose more: addresses written with "at"
-and "dot", and numbers in any grouping.  Boosted trees rate these candidates
-by format and context.  They learn from the whole corpus which candidates
-cover a base span, without seeing what makes it exact, so they recognise
-personal data that misses a pattern by a detail.  A candidate is added when
-its score reaches a threshold with the wanted precision on held-out documents.
+and "dot", and numbers in any grouping.  A word like "call" or "invoice"
+before them, or the build of an address or number, decides many candidates.
+Boosted trees learn their formats and rate the others, which teach nothing,
+however common they are: one is added when its score reaches its kind's
+threshold, which has the wanted precision on held-out texts among the decided
+candidates outside the base spans.
 """
 
 from __future__ import annotations
@@ -43,9 +44,25 @@ LOOSE = {
     "number": r"(?<![0-9])[0-9](?:[\x20().-]{0,2}[0-9]){7,18}+(?![0-9])",
 }
 
-_CONTEXT = r"(?i)(?:e-?mail|contact|write|tel|phone|call|fax|mobile|card|visa|account|credit)\W*$"
+# Words before a candidate that tell what it is.
+_MAIL = r"(?i)\b(?:e-?mail|mail|contact|write)(?:\x20(?:me|us|to))*\W*$"
+_CALL = r"(?i)\b(?:tel|phone|telephone|call|fax|mobile|cell|sms)(?:\x20(?:me|us|on|at|number))*\W*$"
+_OTHER = r"(?i)\b(?:order|invoice|isbn|issn|version|id|ref|reference|token|serial|article|item|part|build)(?:\x20(?:number|no|nr))?\W*$"
 
-FEATURES = ["email", "digits", "signs", "groups", "glued", "hinted", "length"]
+# Addresses end in a domain of two letters or a common longer one.  "At" as a
+# plain word before a site with real dots names a page, as do some words before it.
+_DOMAIN = r"(?i)(?:\.|dot[)\]]?\x20?)(?:com|org|net|edu|gov|info|[a-z]{2})$"
+_PAGE = r"(?i)^(?:\S+\x20at\x20[a-z0-9.-]+|(?:look|looking|available|found|visit|online|us|me|is|it|page|more|here|now)\x20at\x20.*)$"
+
+# Numbers with an area code, a trunk zero or the prefix 00; dates look alike.
+_DIALLED = (r"^(?:(?:1[\x20.-]{1,2}\(?)?[2-9][0-9]{2}\)?[\x20.-]{1,2}[0-9]{3}[\x20.-][0-9]{4}"
+            r"|0[1-9][0-9]{1,4}\)?[\x20.-]{1,2}[0-9]{3,}(?:[\x20-][0-9]{2,})*|00[1-9][0-9\x20().-]{8,})$")
+_DATE = (r"^(?:[0-9]{1,2}[.\x20-]{1,2}[0-9]{1,2}[.\x20-]{1,2}(?:19|20)[0-9]{2}"
+         r"|(?:19|20)[0-9]{2}[.\x20-]?[01][0-9][.\x20-]?[0-3][0-9])(?:[^0-9].*)?$")
+_QUAD = r"^[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+$"
+_ISSUED = "^(?:4[0-9]{12}|[3-6][0-9]{13,18})$"
+
+FEATURES = ["digits", "signs", "groups", "glued", "built", "odd", "length"]
 
 
 def _digits(value: Column) -> Column:
@@ -65,35 +82,68 @@ def _exact(kind: str, value: Column) -> Column:
 
 
 def _spans(name: str) -> Column:
-    """Start, end, text and left context of each match, counted in code
-    points; a match starts where the pieces and matches before it end."""
+    """Start, end, text and context of each match, counted in code points; a
+    match starts where the pieces and matches before it end."""
     between, found = F.col(f"{name}_between"), F.col(f"{name}_found")
-    empty = F.expr("cast(array() as array<struct<start: int, end: int, value: string, before: string>>)")
+    empty = F.expr("cast(array() as array<struct<start: int, end: int, value: string, before: string, after: string>>)")
     first = F.struct(F.lit(0).alias("at"), empty.alias("spans"))
 
     def add(state: Column, pair: Column) -> Column:
         start = state["at"] + F.length(pair["between"])
         end = start + F.length(pair["found"])
         span = F.struct(start.alias("start"), end.alias("end"), pair["found"].alias("value"),
-                        F.right(pair["between"], F.lit(16)).alias("before"))
+                        F.right(pair["between"], F.lit(24)).alias("before"), F.left(pair["after"], F.lit(1)).alias("after"))
         return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
-    pairs = F.arrays_zip(F.slice(between, 1, F.size(found)).alias("between"), found.alias("found"))
-    pairs = F.transform(pairs, lambda p: F.struct(p["between"].alias("between"), p["found"].alias("found")))
+    pairs = F.arrays_zip(F.slice(between, 1, F.size(found)).alias("between"), found.alias("found"),
+                         F.slice(between, 2, F.size(found)).alias("after"))
+    pairs = F.transform(pairs, lambda p: F.struct(p["between"].alias("between"), p["found"].alias("found"), p["after"].alias("after")))
     return F.aggregate(pairs, first, add)["spans"]
 
 
+def _built(kind: str, value: Column) -> Column:
+    """Whether a candidate is built like an address, card or phone number."""
+    digits = _digits(value)
+    if kind == "email":
+        return value.rlike(_DOMAIN) & ~value.rlike(_PAGE)
+    card = digits.rlike(_ISSUED) & F.call_function("luhn_check", digits)
+    return F.when(F.length(digits) > 12, card).otherwise(value.rlike(_DIALLED) & ~value.rlike(_DATE))
+
+
+def _odd(kind: str, value: Column) -> Column:
+    """Whether its build speaks against it."""
+    digits = _digits(value)
+    if kind == "email":
+        return ~value.rlike(_DOMAIN) | value.rlike(_PAGE)
+    card = ~F.call_function("luhn_check", digits)
+    return F.when(F.length(digits) > 12, card).otherwise(value.rlike(_DATE) | value.rlike(_QUAD))
+
+
+def _glued(span: Column) -> Column:
+    return span["before"].rlike(r"[\p{L}0-9]$") | span["after"].rlike(r"^[\p{L}0-9]")
+
+
 def _features(kind: str, span: Column) -> list[Column]:
     value = span["value"]
-    return [F.lit(int(kind == "email")), F.length(_digits(value)), F.length(F.regexp_replace(value, "[A-Za-z0-9]", "")),
-            F.size(F.split(value, "[^A-Za-z0-9]+", -1)), span["before"].rlike(r"[\p{L}0-9]$").cast("int"),
-            span["before"].rlike(_CONTEXT).cast("int"), F.least(F.length(value), F.lit(60))]
+    return [F.length(_digits(value)), F.length(F.regexp_replace(value, "[A-Za-z0-9]", "")),
+            F.size(F.split(value, "[^A-Za-z0-9]+", -1)), _glued(span).cast("int"), _built(kind, value).cast("int"),
+            _odd(kind, value).cast("int"), F.least(F.length(value), F.lit(60))]
+
+
+def _evidence(kind: str, span: Column) -> Column:
+    """Whether context or build show a candidate to be personal data; null if
+    they leave it open."""
+    value, before = span["value"], span["before"]
+    named = before.rlike(_MAIL if kind == "email" else _CALL)
+    against = before.rlike(_OTHER) | _odd(kind, value) | (F.lit(kind != "email") & _glued(span) & ~named)
+    return F.when(against, False).when(named | _built(kind, value), True)
 
 
 def find_candidates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Per document its base spans (kind, start, end), the candidates with
-    their features and whether they cover part of a base span, and whether it
-    is held out from training."""
+    their features, whether they cover part of a base span (``known``) and
+    whether they are personal data as far as that is decided (``real``), and
+    whether it is held out from training."""
     rows = documents.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
     # Copies of a text fall on the same side.
     rows = rows.withColumn("held", F.pmod(F.xxhash64("text"), F.lit(5)) == 0)
@@ -121,9 +171,12 @@ def find_candidates(documents: DataFrame, id_column: str = "doc_id", text_column
     def candidate(kind: str, span: Column) -> Column:
         digits = F.length(_digits(span["value"]))
         number = F.lit(0) if kind == "email" else F.when(digits > 12, 2).otherwise(3)
-        known = F.exists("base", lambda b: (b["start"] < span["end"]) & (b["end"] > span["start"]))
+        covers = lambda b: (b["start"] < span["end"]) & (b["end"] > span["start"])
+        known, same = F.exists("base", covers), F.exists("base", lambda b: covers(b) & (b["kind"] == number))
+        real = F.when(same, True).when(~known, _evidence(kind, span))
         features = [f.alias(n) for n, f in zip(FEATURES, _features(kind, span))]
-        return F.struct(span["start"].alias("start"), number.alias("kind"), span["end"].alias("end"), known.alias("known"), *features)
+        return F.struct(span["start"].alias("start"), number.alias("kind"), span["end"].alias("end"), known.alias("known"),
+                        real.alias("real"), *features)
 
     def proposed(kind: str) -> Column:
         return F.transform(_spans(f"loose_{kind}"), lambda s: candidate(kind, s))
@@ -133,30 +186,39 @@ def find_candidates(documents: DataFrame, id_column: str = "doc_id", text_column
 
 @dataclass
 class Selector:
-    """Boosted trees and the score from which on a candidate is taken."""
+    """For each kind, boosted trees and the score from which on an undecided
+    candidate is taken."""
 
-    model: boosting.Boosted
-    limit: float
+    kinds: dict[int, tuple[boosting.Boosted, float]]
 
     def takes(self, candidate: Column) -> Column:
-        if self.limit == float("inf"):
-            return F.lit(False)
-        return self.model.expression([candidate[f] for f in FEATURES]) >= self.limit
+        features, taken = [candidate[f] for f in FEATURES], F.lit(False)
+        for kind, (model, limit) in self.kinds.items():
+            if limit < float("inf"):
+                taken = taken | ((candidate["kind"] == kind) & (model.expression(features) >= limit))
+        return taken
 
 
 def fit(candidates: DataFrame, precision: float = 0.95) -> Selector:
-    """Fit to all candidates; one text in five only sets the threshold.
+    """Fit to all decided candidates; one text in five only sets the
+    thresholds.
 
     The features have few values, so what reaches the driver is a bounded
     table of their combinations.
     """
-    rows = candidates.select("held", F.explode("candidates").alias("c"))
-    counts = rows.groupBy("held", *[F.col("c")[f].alias(f) for f in FEATURES]).agg(
-        F.count_if(F.col("c.known")).alias("yes"), F.count_if(~F.col("c.known")).alias("no")).orderBy("held", *FEATURES)
-    table = np.array([tuple(r) for r in counts.collect()], np.int64).reshape(-1, len(FEATURES) + 3)
-    train, held = table[table[:, 0] == 0], table[table[:, 0] == 1]
-    model = boosting.fit(train[:, 1:-2], train[:, -2].astype(float), train[:, -1].astype(float))
-    return Selector(model, boosting.threshold(model.scores(held[:, 1:-2]), held[:, -2], held[:, -1], precision))
+    rows = candidates.select("held", F.explode("candidates").alias("c")).filter("c.real is not null")
+    keys = ["kind", "held", "known", *FEATURES]
+    counts = rows.select("held", "c.*").groupBy(keys).agg(
+        F.count_if("real").alias("yes"), F.count_if(~F.col("real")).alias("no")).orderBy(keys)
+    table = np.array([tuple(r) for r in counts.collect()], np.int64).reshape(-1, len(keys) + 2)
+    kinds = {}
+    for kind in np.unique(table[:, 0]).tolist():
+        held, known = (table[:, k] == 1 for k in (1, 2))
+        train, test = table[(table[:, 0] == kind) & ~held], table[(table[:, 0] == kind) & held & ~known]
+        model = boosting.fit(train[:, 3:-2], train[:, -2].astype(float), train[:, -1].astype(float))
+        limit = boosting.threshold(model.scores(test[:, 3:-2]), test[:, -2], test[:, -1], precision)
+        kinds[kind] = model, limit - 1e-9  # SQL adds the trees up in another order
+    return Selector(kinds)
 
 
 def find_spans(documents: DataFrame, precision: float = 0.95, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -168,7 +230,7 @@ def find_spans(documents: DataFrame, precision: float = 0.95, id_column: str = "
     """
     found = stored(find_candidates(documents, id_column, text_column), "candidates")
     selector = fit(found, precision)
-    new = F.filter("candidates", lambda c: ~c["known"] & selector.takes(c))
+    new = F.filter("candidates", lambda c: ~c["known"] & F.coalesce(c["real"], selector.takes(c)))
     plain = F.transform(new, lambda c: F.struct(c["start"].alias("start"), c["kind"].alias("kind"), c["end"].alias("end")))
     return found.select(F.col("id").alias(id_column), "base", F.array_sort(F.concat("base", plain)).alias("spans"))
 

@@ -137,3 +137,17 @@ def test_every_row_has_its_own_decision(spark):
         (0, "two", "kept"), (2, words, "kept"), (3, "one", "kept")]
     assert left(personal_data.redact, (None, "to a@b.com"), (1, "mail for x@y.org"), (1, "1.2.3.4")) == [
         (0, "to [EMAIL]", "kept"), (1, "[IP]", "kept"), (1, "mail for [EMAIL]", "kept")]
+
+
+def test_common_personal_data_outside_the_patterns(spark):
+    # All addresses and numbers are made up.
+    rng, texts = random.Random(5), []
+    for i in range(150):
+        a, b = rng.randrange(200, 999), rng.randrange(1000, 9999)
+        texts += [f"so ann{i} at site{i} dot org it is", f"we say {a}-555-{b} here", f"call {a}555{b} now", f"and {a}555{b} too",
+                  f"see it at site{i}.org", f"order {a}{b}{b}", f"from 2024-01-{10 + i % 20} on", f"hash f{a}{b}{a}e"]
+    texts += [f"to a{i}@b.com" for i in range(20)]
+    clean = [r.text for r in personal_data.redact(_documents(spark, texts)).orderBy("doc_id").collect()]
+    assert clean[0:1200:8] == ["so [EMAIL] it is"] * 150 and clean[1:1200:8] == ["we say [PHONE] here"] * 150
+    assert clean[2:1200:8] == ["call [PHONE] now"] * 150 and clean[3:1200:8] == ["and [PHONE] too"] * 150
+    assert all(clean[k:1200:8] == texts[k:1200:8] for k in (4, 6, 7))
