@@ -16,6 +16,7 @@ from __future__ import annotations
 import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -144,10 +145,11 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, recall: float = 0
     """For each row that ``is_query`` selects its ``k`` nearest other rows:
     ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the inner product.
 
-    The tree is fitted to at most ``sample`` vectors and the number of leaves
-    to visit to ``tests`` queries, both picked by a hash of the ID.  Equal
-    scores rank by the smaller ID.  Null, zero and non-finite vectors take no
-    part, nor do those of another length than the longest.
+    Vectors of different lengths have no inner product, so each length is
+    searched by itself.  Its tree is fitted to at most ``sample`` vectors and
+    the number of leaves to visit to ``tests`` queries, both picked by a hash
+    of the ID.  Equal scores rank by the smaller ID.  Null, zero and non-finite
+    vectors take no part.
     """
     spark = vectors.sparkSession
     prepare(spark)
@@ -155,10 +157,18 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, recall: float = 0
         F.col(id_column).cast("long").alias("id"), F.col(vector_column).cast("array<double>").alias("v"), "asks")
     rows = rows.filter(F.col("id").isNotNull() & usable(F.col("v")))
     norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda a, x: a + x * x))
-    size, longest = rows.agg(F.max(F.size("v")), F.max(norm)).first()
-    if size is None:
+    lengths = rows.groupBy(F.size("v").alias("size")).agg(
+        F.max(norm).alias("longest"), F.count("*").alias("n"), F.count_if("asks").alias("queries"))
+    found = [_nearest_of(rows.filter(F.size("v") == r["size"]), r["size"], r["longest"], k, recall, sample, tests)
+             for r in lengths.filter("n > 1 and queries > 0").orderBy("size").collect()]
+    if not found:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    rows = rows.filter(F.size("v") == size)
+    return reduce(DataFrame.unionAll, found)
+
+
+def _nearest_of(rows: DataFrame, size: int, longest: float, k: int, recall: float, sample: int, tests: int) -> DataFrame:
+    """The same for rows (``id``, ``v``, ``asks``) of one vector length."""
+    spark = rows.sparkSession
     picked = rows.orderBy(F.xxhash64("id"), "id").limit(sample).toArrow()
     tree = Tree(longest)
     points = tree.lifted(matrix(picked["v"].combine_chunks(), size))

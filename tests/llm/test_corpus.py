@@ -151,3 +151,10 @@ def test_common_personal_data_outside_the_patterns(spark):
     assert clean[0:1200:8] == ["so [EMAIL] it is"] * 150 and clean[1:1200:8] == ["we say [PHONE] here"] * 150
     assert clean[2:1200:8] == ["call [PHONE] now"] * 150 and clean[3:1200:8] == ["and [PHONE] too"] * 150
     assert all(clean[k:1200:8] == texts[k:1200:8] for k in (4, 6, 7))
+
+
+def test_nearest_vectors_of_every_length(spark):
+    rows = [(i, [1.0, float(i)]) for i in range(6)] + [(10 + i, [1.0, 1.0, float(i)]) for i in range(3)] + [(20, [1.0] * 5)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = neighbours.nearest(table, F.col("vec_id").isin(1, 10, 11, 20), k=2).collect()
+    assert sorted((r.query_id, r.rank, r.vec_id) for r in found) == [(1, 1, 5), (1, 2, 4), (10, 1, 11), (10, 2, 12), (11, 1, 12), (11, 2, 10)]
