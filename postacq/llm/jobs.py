@@ -8,8 +8,8 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from postacq.llm import (bpe, decontaminate, language_model, near_duplicates, neighbours, repeats,
-                         token_files, toxicity, warc)
+from postacq.llm import (bpe, centroids, decontaminate, language_model, near_duplicates, neighbours, quality,
+                         repeats, token_files, toxicity, warc)
 from postacq.llm import personal_data as pii
 
 
@@ -96,3 +96,16 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     twice in the corpus."""
     kept = repeats.remove_repeats(_table(spark, folder, "documents"), length=400)
     return kept.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
+def clustered_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The embeddings in 16 clusters, with a digest of each final centroid."""
+    found = centroids.cluster(_table(spark, folder, "embeddings"), size=64, k=16, rounds=3, scale=64)
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest.alias("centroid_sha256"))
+
+
+def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents are long, varied and like the ones labelled as good."""
+    documents = _table(spark, folder, "documents")
+    return quality.judge(documents, quality.fit(documents, _table(spark, folder, "labels"), F.col("quality") == 1))
