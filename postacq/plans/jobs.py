@@ -313,17 +313,6 @@ def duplicate_panel_lines(spark: SparkSession, folder: str) -> DataFrame:
     return Q.duplicate_panel_lines(_a(spark, folder).tables.panel_lines)
 
 
-# ---- the whole analysis -----------------------------------------------------
-
-def acquisition_analysis_run(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the analysis once into a fresh export folder under the shared
-    checkpoint directory and return the rows written per export."""
-    from postacq.plans.run import run_analysis
-    from postacq.session import shared_dir
-
-    return run_analysis(spark, folder, shared_dir(spark, "analysis-exports"))
-
-
 def deal_year_plan(spark: SparkSession, folder: str) -> DataFrame:
     """Plan against actual EBITDA per deal and completed year, each sheet counted once."""
     a = _a(spark, folder)

@@ -1,19 +1,14 @@
 """The whole analysis as one restartable batch with nine CSV exports.
 
-1. Shared intermediates (deal master, dated lines, roll-up, scorecards and
-   the driver table) are checkpointed to the cluster's checkpoint folder,
-   so each export reuses them and a lost executor costs at most one stage.
-2. Every export is written to a staging folder created by this run.
-3. Only when all nine are staged are they published over the previous
-   exports (Spark's overwrite), so a run that stops before that point
-   leaves the previous exports untouched, and a rerun rewrites all nine.
+Intermediates that exports share (deal master, dated lines, roll-up, scorecards
+and the driver table) are checkpointed to the cluster's checkpoint folder, so a
+lost executor costs at most one stage.  Each export is written once; all nine are
+published together (see ``postacq.sources.exports``).
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,15 +17,13 @@ from pyspark.sql import types as T
 from postacq.plans import core as C
 from postacq.plans import reports as R
 from postacq.session import shared_dir
-from postacq.sources.csv import write_csv
+from postacq.sources.exports import publish
 
-EXPORTS = [
-    "acquisition_dates", "scorecard_actual", "scorecard_expected", "scorecard_revenue",
-    "ebitda_variance", "growth_features", "correlation_inputs",
-    "importance_ebitda_diff", "importance_ebitda_cagr",
-]
 SCORECARD_EXPORTS = {"scorecard_actual": "actual_ebitda", "scorecard_expected": "expected_ebitda",
                      "scorecard_revenue": "revenue"}
+IMPORTANCE_EXPORTS = {f"importance_{target}": target for target in C.TARGETS}
+EXPORTS = ["acquisition_dates", *SCORECARD_EXPORTS, "ebitda_variance", "growth_features", "correlation_inputs",
+           *IMPORTANCE_EXPORTS]
 RESULT = T.StructType([T.StructField("export", T.StringType()),
                        T.StructField("rows", T.LongType())])
 
@@ -42,52 +35,37 @@ def _checkpointed(analysis: C.Analysis) -> C.Analysis:
     return analysis
 
 
-def export_frames(analysis: C.Analysis) -> dict[str, DataFrame]:
+def scorecard_frames(analysis: C.Analysis) -> dict[str, DataFrame]:
+    """One wide export for each scorecard measure."""
     t = analysis.tables
     wide = R.scorecard_wide(t.sheet_cells, analysis.practice_sheets, t.scorecard_map)
     years = [f"y{y}" for y in range(5)]
-    importance = C.driver_importance(analysis.driver)
-    frames = {"acquisition_dates": analysis.audit}
-    for export, measure in SCORECARD_EXPORTS.items():
-        frames[export] = wide.filter(F.col("measure") == measure).select(
-            "workbook", "name", "deal_id", *years)
-    frames["ebitda_variance"] = C.sorted_variance(analysis.variance)
-    frames["growth_features"] = analysis.features
-    frames["correlation_inputs"] = C.correlation_inputs(analysis.driver)
-    for target in C.TARGETS:
-        frames[f"importance_{target}"] = importance.filter(F.col("target") == target).select(
-            "term", "coefficient")
-    return frames
+    return {export: wide.filter(F.col("measure") == measure).select("workbook", "name", "deal_id", *years)
+            for export, measure in SCORECARD_EXPORTS.items()}
 
 
-def _read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return (spark.read.schema(schema).option("header", True).option("multiLine", True)
-            .option("mode", "FAILFAST").csv(path))
+def importance_frames(importance: DataFrame) -> dict[str, DataFrame]:
+    """The coefficients of each target."""
+    return {export: importance.filter(F.col("target") == target).select("term", "coefficient")
+            for export, target in IMPORTANCE_EXPORTS.items()}
 
 
-def _remove_own_folder(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+def export_frames(analysis: C.Analysis) -> dict[str, DataFrame]:
+    return {
+        "acquisition_dates": analysis.audit,
+        **scorecard_frames(analysis),
+        "ebitda_variance": C.sorted_variance(analysis.variance),
+        "growth_features": analysis.features,
+        "correlation_inputs": C.correlation_inputs(analysis.driver),
+        **importance_frames(C.driver_importance(analysis.driver)),
+    }
 
 
 def run_analysis(spark: SparkSession, folder: str, out_dir: str,
                  cutoff: dt.date = C.CUTOFF, cohort_cutoff: dt.date = C.COHORT_CUTOFF) -> DataFrame:
-    """Run the analysis over ``folder`` and publish the nine exports to
-    ``out_dir/<export>``.  Returns ``(export, rows)`` per export."""
+    """Run the analysis over ``folder`` and publish the nine exports in
+    ``out_dir``.  Returns ``(export, rows)`` per export."""
     shared_dir(spark, "analysis")  # makes sure a checkpoint folder is set
     analysis = _checkpointed(C.Analysis(spark, folder, cutoff, cohort_cutoff))
-    frames = export_frames(analysis)
-    staging = os.path.join(out_dir, f"_staging-{uuid.uuid4().hex[:12]}")
-    counts = []
-    try:
-        for name in EXPORTS:
-            write_csv(frames[name], os.path.join(staging, name))
-            counts.append((name, _read_csv(spark, os.path.join(staging, name),
-                                           frames[name].schema).count()))
-        for name in EXPORTS:
-            staged = _read_csv(spark, os.path.join(staging, name), frames[name].schema)
-            write_csv(staged, os.path.join(out_dir, name))
-    finally:
-        _remove_own_folder(spark, staging)
-    return spark.createDataFrame(counts, RESULT)
+    rows = publish(spark, export_frames(analysis), out_dir)
+    return spark.createDataFrame(list(rows.items()), RESULT)

@@ -41,8 +41,8 @@ def build_session(master: str | None = None, app_name: str = "postacq",
     return builder.getOrCreate()
 
 
-def shared_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder under the cluster's shared checkpoint directory.
+def shared_root(spark: SparkSession) -> str:
+    """The cluster's shared checkpoint directory.
 
     The checkpoint directory (``spark.checkpoint.dir``) is the folder every
     executor can reach.  It is read from the session; only when the session
@@ -56,7 +56,12 @@ def shared_dir(spark: SparkSession, purpose: str) -> str:
         base = tempfile.mkdtemp(prefix="postacq-ckpt-")
         spark.conf.set("spark.checkpoint.dir", base)
         spark.sparkContext.setCheckpointDir(base)
-    return os.path.join(base.rstrip("/"), f"{purpose}-{uuid.uuid4().hex[:12]}")
+    return base.rstrip("/")
+
+
+def shared_dir(spark: SparkSession, purpose: str) -> str:
+    """A fresh folder under the cluster's shared checkpoint directory."""
+    return os.path.join(shared_root(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
 _SHIPPED: set[tuple[str, str]] = set()

@@ -12,13 +12,14 @@ def read_csv_lookup(spark: SparkSession, path: str, schema=NAME_MAP,
                     key: str = "deal_id") -> DataFrame:
     """Read a headered UTF-8 mapping CSV with a declared schema.
 
-    Malformed rows fail the read; rows without ``key`` are dropped.  Values
+    Malformed rows and other column names fail the read; rows without ``key``
+    are dropped.  Values
     are kept exactly as written, surrounding spaces included.
     """
     df = (spark.read.schema(schema)
           .option("header", True).option("mode", "FAILFAST").option("encoding", "UTF-8")
           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-          .option("multiLine", True)
+          .option("multiLine", True).option("enforceSchema", False)
           .csv(path))
     return df.filter(F.col(key).isNotNull())
 

@@ -6,10 +6,9 @@ one line per practice with the name in A, its acquisition date in B, a
 status in C and the monthly figures from D on.  Blocks are separated by
 blank rows.
 
-Everything is joins on the cell table: each line row finds its block as
-the nearest header above it (a range join against the handful of header
-rows, broadcast only after their count is checked), and each figure finds
-its month through the header cell in its own column.
+Each header reaches from its row to the next one.  Every cell is joined to the
+header whose reach it lies in, finds its month by its column, and cells of one
+sheet row make one line.
 """
 
 from __future__ import annotations
@@ -18,35 +17,63 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postacq.operators.panel import METRICS
+from postacq.sources.tables import month_column
 
 FIRST_VALUE_COL = 4
+SHEET = ["workbook", "sheet"]
 
 
-def read_stacked_blocks(cells: DataFrame, labels: tuple[str, ...] = METRICS) -> DataFrame:
-    """``(metric, name, month, value)`` for every figure of a line with a name."""
-    sheet = ["workbook", "sheet"]
-    # A header has months from the fourth column on; a practice may be named
-    # like a block, but its line has figures there.
-    dated = (cells.filter((F.col("col") == FIRST_VALUE_COL) & F.col("date").isNotNull())
-             .select(*sheet, F.col("row").alias("header_row")))
-    headers = (cells.filter((F.col("col") == 1) & F.col("text").isin(*labels))
-               .select(*sheet, F.col("row").alias("header_row"), F.col("text").alias("metric"))
-               .join(dated, [*sheet, "header_row"], "left_semi"))
-    nxt = F.lead("header_row").over(Window.partitionBy(*sheet).orderBy("header_row"))
-    blocks = headers.withColumn("next_header", nxt)
-
-    names = (cells.filter((F.col("col") == 1) & F.col("text").isNotNull())
-             .select(*sheet, "row", F.col("text").alias("name")))
-    lines = names.join(blocks, sheet).filter(
+def block_headers(cells: DataFrame, labels: tuple[str, ...] = METRICS) -> DataFrame:
+    """``(workbook, sheet, header_row, next_header, block, months)`` for every
+    header; ``next_header`` is null for the last one of a sheet.
+
+    A header without a month between two others raises.
+    """
+    # A practice may be named like a block, but its line has figures, not months.
+    labelled = (cells.filter((F.col("col") == 1) & F.col("text").isin(*labels))
+                .select(*SHEET, "row", F.col("text").alias("block")))
+    dated = (cells.filter((F.col("col") >= FIRST_VALUE_COL) & F.col("date").isNotNull())
+             .join(labelled, [*SHEET, "row"])
+             .groupBy(*SHEET, "row", "block")
+             .agg(F.sort_array(F.collect_list(F.struct("col", F.trunc("date", "month").alias("month")))).alias("months")))
+    last = F.element_at("months", -1)["col"]
+    months = F.when(last - FIRST_VALUE_COL + 1 == F.size("months"), F.col("months.month")).otherwise(
+        F.raise_error(F.format_string("%s, %s, row %d: a month is absent from the header", *SHEET, "row")))
+    below = F.lead("row").over(Window.partitionBy(*SHEET).orderBy("row"))
+    return dated.select(*SHEET, F.col("row").alias("header_row"), below.alias("next_header"), "block", months.alias("months"))
+
+
+def read_panel_lines(cells: DataFrame, labels: tuple[str, ...] = METRICS) -> DataFrame:
+    """``(block, name, sheet_date, status, figures)`` for every line that has
+    any cell; ``figures`` maps months to numbers and may be empty.
+
+    Lines above the first header and figures beyond its last month are left
+    out; text among the figures counts as no figure.
+    """
+    placed = cells.join(block_headers(cells, labels), SHEET).filter(
         (F.col("row") > F.col("header_row"))
         & (F.col("next_header").isNull() | (F.col("row") < F.col("next_header"))))
-    lines = lines.select(*sheet, "row", "name", "metric", "header_row")
-
-    values = (cells.filter((F.col("col") >= FIRST_VALUE_COL) & F.col("number").isNotNull())
-              .select(*sheet, "row", "col", F.col("number").alias("value")))
-    months = (cells.filter((F.col("col") >= FIRST_VALUE_COL) & F.col("date").isNotNull())
-              .select(*sheet, F.col("row").alias("header_row"), "col",
-                      F.trunc("date", "month").alias("month")))
-    return (values.join(lines, [*sheet, "row"])
-            .join(months, [*sheet, "header_row", "col"])
-            .select("metric", "name", "month", "value"))
+    month = F.get("months", F.col("col") - FIRST_VALUE_COL)
+    figure = F.when((F.col("col") >= FIRST_VALUE_COL) & month.isNotNull() & F.col("number").isNotNull(),
+                    F.struct(month.alias("month"), F.col("number").alias("value")))
+    return (placed.groupBy(*SHEET, "row", "block")
+            .agg(F.max(F.when(F.col("col") == 1, F.col("text"))).alias("name"),
+                 F.max(F.when(F.col("col") == 2, F.col("date"))).alias("sheet_date"),
+                 F.max(F.when(F.col("col") == 3, F.col("text"))).alias("status"),
+                 F.map_from_entries(F.collect_list(figure)).alias("figures"))
+            .select("block", "name", "sheet_date", "status", "figures"))
+
+
+def read_stacked_blocks(cells: DataFrame, labels: tuple[str, ...] = METRICS) -> DataFrame:
+    """``(metric, name, month, value)`` for every figure of a line with a name."""
+    lines = read_panel_lines(cells, labels).filter(F.col("name").isNotNull())
+    return lines.select(F.col("block").alias("metric"), "name", F.explode("figures").alias("month", "value"))
+
+
+def read_wide_panel(cells: DataFrame, labels: tuple[str, ...] = METRICS) -> DataFrame:
+    """The lines with one column per month that any header has."""
+    # A few hundred months at most.
+    months = sorted(r["month"] for r in block_headers(cells, labels).select(
+        F.explode("months").alias("month")).distinct().collect())
+    figures = [F.try_element_at("figures", F.lit(m)).alias(month_column(m)) for m in months]
+    return read_panel_lines(cells, labels).select("block", "name", "sheet_date", "status", *figures)

@@ -69,11 +69,13 @@ def _shared_strings(zf: zipfile.ZipFile) -> list[str]:
         data = zf.read("xl/sharedStrings.xml")
     except KeyError:
         return []
-    out = []
-    for _, el in ET.iterparse(io.BytesIO(data)):
-        if el.tag == f"{NS}si":
+    out, table = [], None
+    for event, el in ET.iterparse(io.BytesIO(data), ("start", "end")):
+        if table is None:
+            table = el
+        elif event == "end" and el.tag == f"{NS}si":
             out.append(unescape_text("".join(t.text or "" for t in el.iter(f"{NS}t"))))
-            el.clear()
+            table.clear()
     return out
 
 
@@ -86,6 +88,32 @@ def serial_to_date(serial: float, date1904: bool) -> dt.date:
     return base + dt.timedelta(days=days)
 
 
+def _cell_elements(fh):
+    """Row, column and element of every cell of a sheet.
+
+    Each row is dropped from the tree once read, so memory does not grow with
+    the sheet.  A row or cell without a reference follows the one before it.
+    """
+    data, row, col = None, 0, 0
+    for event, el in ET.iterparse(fh, ("start", "end")):
+        if event == "start":
+            if el.tag == f"{NS}sheetData":
+                data = el
+            elif el.tag == f"{NS}row":
+                row, col = int(el.get("r", row + 1)), 0
+        elif el.tag == f"{NS}c":
+            ref = el.get("r")
+            if ref:
+                letters, digits = _CELL_REF.match(ref).groups()
+                row, col = int(digits), column_number(letters)
+            else:
+                col += 1
+            yield row, col, el
+            el.clear()
+        elif el.tag == f"{NS}row" and data is not None:
+            data.clear()
+
+
 class Workbook:
     """An opened .xlsx file."""
 
@@ -107,25 +135,18 @@ class Workbook:
         """``(sheet, sheet_index, state)`` in workbook order."""
         return [(name, i, state) for i, (name, state, _) in enumerate(self.sheets)]
 
-    def cells(self, wanted=None):
+    def cells(self):
         """Yield ``(sheet, row, col, text, number, date)`` for non-empty cells."""
         strings = _shared_strings(self.zf)
         date_styles = _date_styles(self.zf)
         for name, _, path in self.sheets:
-            if wanted is not None and name not in wanted:
-                continue
             with self.zf.open(path) as fh:
-                for _, el in ET.iterparse(fh):
-                    if el.tag != f"{NS}c":
-                        continue
-                    cell = self._cell(el, strings, date_styles)
-                    el.clear()
+                for row, col, el in _cell_elements(fh):
+                    cell = self._cell(row, col, el, strings, date_styles)
                     if cell is not None:
                         yield (name,) + cell
 
-    def _cell(self, el, strings, date_styles):
-        letters, digits = _CELL_REF.match(el.get("r")).groups()
-        row, col = int(digits), column_number(letters)
+    def _cell(self, row, col, el, strings, date_styles):
         kind = el.get("t", "n")
         v = el.find(f"{NS}v")
         if kind == "inlineStr":

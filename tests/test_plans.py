@@ -8,7 +8,7 @@ import pytest
 from postacq.plans import jobs
 from support import data_dir
 
-EAGER = {"acquisition_analysis_run", "driver_importance", "raw_driver_regression",
+EAGER = {"driver_importance", "raw_driver_regression",
          "orphan_panel_names", "driver_zscores", "incomplete_driver_rows"}
 SMALL_RANKING = {"top_shortfalls"}  # numbers the 20 rows left after a top-k
 

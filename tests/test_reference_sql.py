@@ -5,11 +5,12 @@ import os
 
 import pytest
 
-from postacq.plans import jobs
+from postacq.plans import exporting, jobs
 from postacq.plans.sql import available, reference_sql
 from support import data_dir, duck, first_difference, same_rows, spark_rows
 
-NAMES = [n for n in available() if hasattr(jobs, n)]
+JOBS = {**vars(exporting), **vars(jobs)}
+NAMES = [n for n in available() if n in JOBS]
 FOLDERS = ["sf0.001", "odd"]
 
 
@@ -31,7 +32,7 @@ def _path(f):
 
 @pytest.mark.parametrize("name", NAMES)
 def test_matches_reference_sql(spark, connections, folder, name):
-    got = spark_rows(getattr(jobs, name)(spark, _path(folder)))
+    got = spark_rows(JOBS[name](spark, _path(folder)))
     want = connections[folder].execute(reference_sql(name)).fetchall()
     assert same_rows(got, want), first_difference(got, want)
 

@@ -4,6 +4,7 @@ such files."""
 
 import datetime as dt
 import io
+import tracemalloc
 import zipfile
 
 import pytest
@@ -16,7 +17,7 @@ RNS = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationsh
 REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 
 
-def _book(date1904=False) -> bytes:
+def _book(date1904=False, first_sheet=None) -> bytes:
     sheets = [("Cover", None), ("Hidden calc", "hidden"), ("Old", "veryHidden"), ("Alder 001", None),
               ("Empty", None)]
     sheet1 = ('<sheetData><row r="1"><c r="A1" t="s"><v>0</v></c>'
@@ -28,7 +29,7 @@ def _book(date1904=False) -> bytes:
               '<c r="E9" t="s"><v>1</v></c><c r="F9"><f>D9/C9</f><v>0.2</v></c>'
               '<c r="G9" s="2"><v>43890</v></c><c r="H9" t="str"><f>A1</f><v>Cover</v></c></row>'
               '<row r="10"><c r="C10"/><c r="D10" s="1"/></row></sheetData>')
-    body = {1: sheet1, 2: "<sheetData/>", 3: "<sheetData/>", 4: sheet4, 5: "<sheetData/>"}
+    body = {1: first_sheet or sheet1, 2: "<sheetData/>", 3: "<sheetData/>", 4: sheet4, 5: "<sheetData/>"}
     buf = io.BytesIO()
     with zipfile.ZipFile(buf, "w") as z:
         entries = "".join(
@@ -72,6 +73,28 @@ def test_cells_decode_every_kind():
     assert ("Alder 001", 10, 3) not in cells and ("Alder 001", 10, 4) not in cells
 
 
+def test_rows_and_cells_without_references_follow_the_last():
+    sheet = ('<sheetData><row><c><v>1</v></c><c><v>2</v></c></row><row r="5"><c r="C5"><v>3</v></c><c><v>4</v></c></row>'
+             "<row><c><v>5</v></c></row></sheetData>")
+    cells = [c[1:3] + (c[4],) for c in Workbook(_book(first_sheet=sheet)).cells() if c[0] == "Cover"]
+    assert cells == [(1, 1, 1.0), (1, 2, 2.0), (5, 3, 3.0), (5, 4, 4.0), (6, 1, 5.0)]
+
+
+def test_memory_does_not_grow_with_the_sheet():
+    def peak(rows):
+        cells = "".join(f'<c r="{c}{{0}}"><v>{{0}}</v></c>' for c in "ABCDEFGHIJ")
+        sheet = "".join(f'<row r="{r}">{cells.format(r)}</row>' for r in range(1, rows + 1))
+        book = Workbook(_book(first_sheet=f"<sheetData>{sheet}</sheetData>"))
+        tracemalloc.start()
+        try:
+            assert sum(1 for c in book.cells() if c[0] == "Cover") == 10 * rows
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert peak(20_000) < 1.2 * peak(2_500) + 100_000
+
+
 def test_date_systems():
     assert serial_to_date(1, False) == dt.date(1900, 1, 1)
     assert serial_to_date(61, False) == dt.date(1900, 3, 1)
