@@ -72,6 +72,15 @@ def driver_importance(spark: SparkSession, folder: str) -> DataFrame:
     return rows
 
 
+def sheet_map_proposals(spark: SparkSession, folder: str) -> DataFrame:
+    """Deals proposed for unmapped sheets; the certain ones are exported as rows
+    to append to the sheet map."""
+    rows = _stored(jobs.sheet_map_proposals(spark, folder), "sheet_map_proposals")
+    certain = rows.filter("deal_id IS NOT NULL").select(rows["sheet"].alias("name"), "deal_id")
+    publish(spark, {"sheet_map": certain}, export_folder(spark, folder, "sheet_map_proposals"))
+    return rows
+
+
 def acquisition_analysis_run(spark: SparkSession, folder: str) -> DataFrame:
     """The whole analysis: rows written to each of its nine exports."""
     return R.run_analysis(spark, folder, export_folder(spark, folder, "acquisition_analysis_run"))

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from postacq.operators import panel as P
 from postacq.operators import scorecard as S
 from postacq.plans import core as C
+from postacq.plans import performance
 from postacq.plans import quality as Q
+from postacq.plans import repairs
 from postacq.plans import reports as R
 
 
@@ -325,3 +327,41 @@ def quarantine_panel_lines(spark: SparkSession, folder: str) -> DataFrame:
     t = a.tables
     return Q.orphan_panel_lines(t.panel_lines,
                                 Q.orphan_panel_names(t.panel_lines, t.practice_map, a.master))
+
+
+# ---- effect, payback and growth -----------------------------------------------
+
+def acquisition_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """Change of monthly figures with acquisition, net of practice and month."""
+    return performance.acquisition_effect(_a(spark, folder).monthly)
+
+
+def deal_payback(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each price that EBITDA has earned back, and the month it was recovered."""
+    a = _a(spark, folder)
+    return performance.deal_payback(a.tables.panel_lines, a.tables.practice_map, a.master)
+
+
+def like_for_like_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Year-on-year growth over practices that report in both months."""
+    return performance.like_for_like_growth(_a(spark, folder).tables.panel_lines)
+
+
+def growth_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast year-3 EBITDA of deals too recent for the mature cohort."""
+    a = _a(spark, folder)
+    return performance.growth_forecast(C.raw_driver_regression(a.driver), a.master, a.features_all)
+
+
+# ---- repairs ------------------------------------------------------------------
+
+def panel_name_repairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Mapped spellings of panel names that miss the map by case, spacing or Unicode form."""
+    t = _a(spark, folder).tables
+    return repairs.panel_name_repairs(t.panel_lines, t.practice_map)
+
+
+def sheet_map_proposals(spark: SparkSession, folder: str) -> DataFrame:
+    """Deals that unmapped practice sheets seem to belong to, by date and price."""
+    a = _a(spark, folder)
+    return repairs.sheet_map_proposals(unmapped_sheets(spark, folder), a.tables.sheet_cells, a.master)

@@ -9,7 +9,9 @@ from postacq.plans import jobs
 from support import data_dir
 
 EAGER = {"driver_importance", "raw_driver_regression",
-         "orphan_panel_names", "driver_zscores", "incomplete_driver_rows"}
+         "orphan_panel_names", "driver_zscores", "incomplete_driver_rows",
+         "acquisition_effect"}
+COMPOSED = {"panel_name_repairs"}  # Unicode composition needs Python
 SMALL_RANKING = {"top_shortfalls"}  # numbers the 20 rows left after a top-k
 
 
@@ -25,10 +27,9 @@ def _plan(df):
 
 
 def _unpartitioned_windows(plan):
-    """Window lines without a partition spec: the expression list is then
-    followed by the ordering only (Spark omits an empty partition list)."""
-    return [ln for ln in plan.splitlines() if re.search(r"\bWindow \[", ln)
-            and not re.search(r"AS _we\d+#\d+\], \[[^\]]+\], \[", ln)]
+    """Window lines whose definition starts with the order or the frame."""
+    return [ln for ln in plan.splitlines() if re.search(
+        r"\bWindow \[.*windowspecdefinition\(([^,(]* (ASC|DESC) NULLS|specifiedwindowframe)", ln)]
 
 
 @pytest.fixture(scope="module")
@@ -39,7 +40,7 @@ def folder():
 @pytest.mark.parametrize("name", _job_names())
 def test_no_python_udf_and_partitioned_windows(spark, folder, name):
     plan = _plan(getattr(jobs, name)(spark, folder))
-    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+    assert "BatchEvalPython" not in plan and ("ArrowEvalPython" in plan) == (name in COMPOSED)
     lonely = _unpartitioned_windows(plan)
     assert len(lonely) == (1 if name in SMALL_RANKING else 0), lonely
 
