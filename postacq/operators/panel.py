@@ -29,7 +29,7 @@ def month_columns(panel: DataFrame) -> list[str]:
             if len(c) == 9 and c.startswith("m_") and c[2:6].isdigit() and c[7:9].isdigit()]
 
 
-def _column_month(c: str) -> dt.date:
+def column_month(c: str) -> dt.date:
     return dt.date(int(c[2:6]), int(c[7:9]), 1)
 
 
@@ -50,7 +50,7 @@ def unpack_months(packed: DataFrame, ids: list[str], months: list[str],
     With ``keep_missing`` every element yields a row; otherwise elements
     without a value are dropped.
     """
-    calendar = F.array(*[F.lit(_column_month(c)) for c in months])
+    calendar = F.array(*[F.lit(column_month(c)) for c in months])
     long = packed.select(*ids, F.posexplode("values").alias("pos", "value"))
     if not keep_missing:
         long = long.filter(F.col("value").isNotNull() & ~F.isnan("value"))
@@ -108,25 +108,36 @@ def align_to_acquisition(panel: DataFrame, name_map: DataFrame, deals: DataFrame
 def date_packed_lines(packed: DataFrame, months: list[str], name_map: DataFrame,
                       deals: DataFrame, null_keys_match: bool = False) -> DataFrame:
     """``align_to_acquisition`` on lines whose months are already packed."""
+    return explode_dated_lines(dated_lines(packed, name_map, deals, "values", null_keys_match), months)
+
+
+def dated_lines(packed: DataFrame, name_map: DataFrame, deals: DataFrame, figures: str,
+                null_keys_match: bool = False) -> DataFrame:
+    """Lines of all metrics with deal and acquisition date; column ``figures``
+    holds their months, packed in any form."""
     resolved = (revenue_deal_lines(packed, name_map, deals, null_keys_match)
                 .filter(F.col("deal_date").isNotNull()))
     revenue_rows = resolved.select(
         F.col("block").alias("metric"), "name", "deal_id",
-        F.col("deal_date").alias("acquisition_date"), "values")
+        F.col("deal_date").alias("acquisition_date"), figures)
     dates_by_name = resolved.select("name", F.col("deal_date").alias("acquisition_date"))
     other_rows = (packed.filter(F.col("block").isin(GROSS_PROFIT, EBITDA))
                   .join(dates_by_name, "name")
                   .join(name_map.select("name", "deal_id"), "name", "left")
                   .select(F.col("block").alias("metric"), "name", "deal_id",
-                          "acquisition_date", "values"))
-    return explode_dated_lines(revenue_rows.unionByName(other_rows), months)
+                          "acquisition_date", figures))
+    return revenue_rows.unionByName(other_rows)
 
 
 def explode_dated_lines(lines: DataFrame, months: list[str]) -> DataFrame:
     """Dated packed lines ``(metric, name, deal_id, acquisition_date, values)``
     to month rows with their offset from the acquisition month."""
-    long = unpack_months(lines, ["metric", "name", "deal_id", "acquisition_date"], months,
-                         keep_missing=False)
+    return with_offsets(unpack_months(lines, ["metric", "name", "deal_id", "acquisition_date"], months,
+                                      keep_missing=False))
+
+
+def with_offsets(long: DataFrame) -> DataFrame:
+    """Dated month rows with their distance from the acquisition month."""
     offset = month_diff(F.col("acquisition_date"), F.col("month"))
     return long.select(
         "metric", "name", "deal_id", "acquisition_date", "month",
