@@ -31,10 +31,12 @@ from postacq.llm.common import PrefixHash, mix, pieces, prepare, stored, text_bu
 GRAM = 64
 
 # Longer texts are cut into overlapping segments of this size for hashing.
-SEGMENT = 1 << 22
+SEGMENT = 1 << 20
 
-# Different blocks that one task sorts at once.
+# Different blocks around one anchor that one task sorts, and bytes of blocks
+# that are sorted together unless one anchor has more.
 SORTED = 16_384
+SORTED_BYTES = 2 << 20
 
 BLOCK = "gram long, u1 long, u2 long, id long, start long, lead int, anchor int"
 
@@ -227,7 +229,7 @@ def repeated_spans(documents: DataFrame, length: int = 400, id_column: str = "do
         start = table["start"].to_numpy()[block]
         return pa.table([table["id"].take(pa.array(block)), pa.array(start + first), pa.array(start + last + length)], ["id", "start", "end"])
 
-    groups = 1 + usual.count() // SORTED
+    groups = 1 + (usual.agg(F.sum(F.length("text"))).first()[0] or 0) // SORTED_BYTES
     part = usual.groupBy(F.pmod(F.xxhash64("gram"), F.lit(groups)).alias("part")).applyInArrow(sort, "id long, start long, end long")
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
