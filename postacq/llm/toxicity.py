@@ -13,7 +13,8 @@ per subsequence, and scoring needs no kernel evaluations.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import pickle
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -112,8 +113,8 @@ def _landmark_table(landmarks: list[str]) -> tuple[np.ndarray, np.ndarray]:
 def _kernel(words: list[str], rows: np.ndarray, table: np.ndarray) -> np.ndarray:
     """Kernel values between words and landmarks."""
     out = np.zeros((len(words), table.shape[1]))
-    for start in range(0, len(words), 4000):
-        part = words[start:start + 4000]
+    for start in range(0, len(words), 1000):
+        part = words[start:start + 1000]
         for word, code, weight in subsequences(part):
             row = rows[code]
             use = row > 0
@@ -176,7 +177,22 @@ def _without_copies(bags: list[np.ndarray], n_words: int) -> list[int]:
     return kept
 
 
-def train(texts: list[str], labels: list[int], share: float | None = None, clean_words: int = 16_000) -> Model:
+def _word_places(texts: Iterable[str]) -> tuple[list[str], list[np.ndarray], np.ndarray]:
+    """The sorted words of over two letters, each text's places among them, and
+    whether a text has other words or none.  Texts are read one by one."""
+    index: dict[str, int] = {}
+    places, others = [], []
+    for text in texts:
+        bag = set(units(text or ""))
+        places.append(np.array([index.setdefault(w, len(index)) for w in bag if len(w) > 2], np.int32))
+        others.append(len(places[-1]) < len(bag) or not bag)
+    words = sorted(index)
+    rank = np.zeros(len(words), np.int32)
+    rank[[index[w] for w in words]] = np.arange(len(words))
+    return words, [rank[p] for p in places], np.array(others, bool)
+
+
+def train(texts: Iterable[str], labels: list[int], share: float | None = None, clean_words: int = 16_000) -> Model:
     """Fit the model to labelled texts.
 
     ``share`` is the share of toxic texts among those to be scored (default:
@@ -189,12 +205,9 @@ def train(texts: list[str], labels: list[int], share: float | None = None, clean
     n_toxic, n_clean = label.sum(), (1 - label).sum()
     rate = share if share is not None else (n_toxic + 0.5) / (len(label) + 2)
     constant = Model(np.zeros(CODES ** 3), 0.0, 0.0, float(np.log(rate / (1 - rate))))
-    bags = [set(units(t)) for t in texts]
-    words = sorted(w for w in set().union(*bags) if len(w) > 2)
+    words, places, others = _word_places(texts)
     if not n_toxic or not n_clean or not words:
         return constant
-    index = {w: i for i, w in enumerate(words)}
-    places = [np.array([index[w] for w in bag if w in index], np.int64) for bag in bags]
     kept = _without_copies(places, len(words))
     toxic, clean = ([i for i in kept if labels[i] == y] for y in (1, 0))
     seen = np.column_stack([np.bincount(np.concatenate([places[i] for i in side] or [places[0][:0]]), minlength=len(words))
@@ -229,12 +242,12 @@ def train(texts: list[str], labels: list[int], share: float | None = None, clean
         weights = np.zeros(CODES ** 3)
         weights[rows > 0] = (table @ (root @ beta[:-1]))[rows[rows > 0]]
         model = Model(weights, float(beta[-1]), 1.0, 0.0)
-        found = model.words(words)
+        found = np.concatenate([model.words(words[i:i + 20_000]) for i in range(0, len(words), 20_000)])
         wrong = np.setdiff1d(np.flatnonzero((found > -0.3) & (seen[:, 1] > 0) & ~unclear), bad)
         wrong = wrong[np.argsort(-found[wrong] * np.sqrt(seen[wrong, 1]), kind="stable")][:clean_words // 4]
         good = np.concatenate([good, np.setdiff1d(wrong, good)])
-    value = dict(zip(words, found.tolist()))
-    top = np.array([min(max((value.get(w, model.bias) for w in bag), default=model.bias), 1) for bag in bags])
+    top = np.array([found[p].max(initial=-np.inf) for p in places])
+    top = np.minimum(np.where(others, np.maximum(top, model.bias), top), 1)
     weight = np.where(label > 0, rate / n_toxic, (1 - rate) / n_clean) * len(label)
     model.slope, model.offset = _scale(top, label, weight)
     return model
@@ -258,9 +271,19 @@ def fit(documents: DataFrame, labels: DataFrame, usable: Column | None = None, i
     sizes = texts.select("id").join(known, "id")
     picked = [sizes.filter(F.col("label") == y).orderBy(F.xxhash64("id"), "id").limit(per_label) for y in (0, 1)]
     chosen = F.broadcast(picked[0].unionAll(picked[1]).dropDuplicates(["id"]))
-    sample = texts.join(chosen, "id").orderBy("id").toArrow()
     share = counts.get(1, 0) / max(sum(counts.values()), 1)
-    return train(sample["text"].to_pylist(), sample["label"].to_pylist(), share if 0 < share < 1 else None)
+    share = share if 0 < share < 1 else None
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sample = pa.Table.from_batches(batches, pa.schema([("text", pa.string()), ("label", pa.int32())]))
+        model = train((t.as_py() for t in sample["text"]), sample["label"].to_pylist(), share)
+        yield pa.record_batch([pa.array([pickle.dumps(model)])], ["model"])
+
+    # The sample is bounded; one task learns from it, and the driver gets the model.
+    prepare(documents.sparkSession)
+    sample = texts.join(chosen, "id").repartition(1).sortWithinPartitions("id").select("text", "label")
+    found = sample.mapInArrow(learn, "model binary").collect()
+    return pickle.loads(found[0]["model"]) if found else train([], [], share)
 
 
 class _Rater:
