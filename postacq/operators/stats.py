@@ -63,16 +63,20 @@ def zscores(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.select(*out)
 
 
-def _gram_moments(df: DataFrame, targets: list[str], predictors: list[str]) -> dict:
-    """One aggregate: row count, means and all population covariances."""
-    variables = list(dict.fromkeys(predictors + targets))
+def _moment_columns(variables: list[str]) -> list:
+    """Aggregates for the row count, means and all population covariances."""
     aggs = [F.count(F.lit(1)).alias("n")]
     aggs += [F.avg(v).alias(f"m{i}") for i, v in enumerate(variables)]
     for i, a in enumerate(variables):
         for j in range(i, len(variables)):
             aggs.append(F.covar_pop(a, variables[j]).alias(f"c{i}_{j}"))
-    row = df.agg(*aggs).first().asDict()
-    return {"variables": variables, "row": row}
+    return aggs
+
+
+def _gram_moments(df: DataFrame, targets: list[str], predictors: list[str]) -> dict:
+    """The moments of all variables in one aggregate."""
+    variables = list(dict.fromkeys(predictors + targets))
+    return {"variables": variables, "row": df.agg(*_moment_columns(variables)).first().asDict()}
 
 
 def _solve(moments: dict, target: str, predictors: list[str]) -> list[float]:
@@ -153,6 +157,44 @@ def ols_fit(df: DataFrame, targets: list[str], predictors: list[str]) -> DataFra
     return spark.createDataFrame(rows, COEFFICIENTS)
 
 
+def _merged(rows: list[dict], size: int) -> dict:
+    """The moments of several groups of rows taken together."""
+    n = sum(r["n"] for r in rows)
+    out = {"n": n} | {f"m{i}": sum(r["n"] * r[f"m{i}"] for r in rows) / n for i in range(size)}
+    for i in range(size):
+        for j in range(i, size):
+            out[f"c{i}_{j}"] = sum(r["n"] * (r[f"c{i}_{j}"] + (r[f"m{i}"] - out[f"m{i}"]) * (r[f"m{j}"] - out[f"m{j}"]))
+                                   for r in rows) / n
+    return out
+
+
+def group_holdout_errors(df: DataFrame, group: str, target: str, predictors: list[str]) -> DataFrame:
+    """How well least squares on all other groups predicts each group.
+
+    Per value of ``group`` (an integer): ``cases``, the root mean squared error
+    ``rmse`` and ``baseline_rmse``, that of predicting the other groups' mean;
+    both are null if there is no other group.  Rows must be complete.  One
+    aggregate gives each group's moments; the fits and their errors follow
+    from these, so the data is read once.  Groups must be few, such as years.
+    """
+    variables = list(dict.fromkeys(predictors + [target]))
+    y, groups, out = len(variables) - 1, df.groupBy(group).agg(*_moment_columns(variables)).collect(), []
+    for own in groups:
+        others = [r.asDict() for r in groups if r[group] != own[group]]
+        if not others:
+            out.append((own[group], own["n"], None, None))
+            continue
+        rest = _merged(others, len(variables))
+        fit = np.array(_solve({"variables": variables, "row": rest}, target, predictors))
+        # The error's mean and variance over the group's own rows.
+        weights = np.append(-fit[1:], 1.0)
+        spread = np.array([[own[f"c{min(i, j)}_{max(i, j)}"] for j in range(y + 1)] for i in range(y + 1)])
+        bias = weights @ np.array([own[f"m{i}"] for i in range(y + 1)]) - fit[0]
+        squares = weights @ spread @ weights + bias ** 2, own[f"c{y}_{y}"] + (own[f"m{y}"] - rest[f"m{y}"]) ** 2
+        out.append((own[group], own["n"], *(float(np.sqrt(max(s, 0.0))) for s in squares)))
+    return df.sparkSession.createDataFrame(out, f"{group} int, cases long, rmse double, baseline_rmse double")
+
+
 def standardized_ols_fit(df: DataFrame, columns: list[str], targets: list[str],
                          predictors: list[str]) -> DataFrame:
     """``ols_fit`` on z-scores of ``columns``, complete z-rows only, in one pass.

@@ -204,12 +204,13 @@ def growth_features(features_all: DataFrame, cohort: DataFrame) -> DataFrame:
     return features_all.join(cohort, "deal_id", "left_semi").select(features_all.columns)
 
 
-def driver_table(master: DataFrame, cohort: DataFrame, features_all: DataFrame) -> DataFrame:
+def driver_table(master: DataFrame, cohort: DataFrame, features_all: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Deal terms with growth features for the cohort; deals without
-    features keep one row of NULL features."""
-    terms = master.join(cohort, "deal_id", "left_semi").select("deal_id", *DEAL_MEASURES)
+    features keep one row of NULL features.  ``keep`` names more columns of
+    the deal master to carry along."""
+    terms = master.join(cohort, "deal_id", "left_semi").select("deal_id", *keep, *DEAL_MEASURES)
     feats = features_all.select("deal_id", *FEATURES)
-    return terms.join(feats, "deal_id", "left").select("deal_id", *DRIVER_COLUMNS)
+    return terms.join(feats, "deal_id", "left").select("deal_id", *keep, *DRIVER_COLUMNS)
 
 
 def correlation_inputs(driver: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from postacq.plans import performance
 from postacq.plans import quality as Q
 from postacq.plans import repairs
 from postacq.plans import reports as R
+from postacq.session import shared_dir
 
 
 def _a(spark: SparkSession, folder: str) -> C.Analysis:
@@ -303,8 +304,6 @@ def name_map_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def orphan_panel_names(spark: SparkSession, folder: str) -> DataFrame:
     """Orphan names; their lines are quarantined under the shared folder."""
-    from postacq.session import shared_dir
-
     a = _a(spark, folder)
     return Q.quarantine_orphan_lines(a.tables.panel_lines, a.tables.practice_map, a.master,
                                      shared_dir(spark, "quarantined-panel-lines"))
@@ -353,6 +352,17 @@ def growth_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return performance.growth_forecast(C.raw_driver_regression(a.driver), a.master, a.features_all)
 
 
+def driver_model_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Prediction error of the driver regression for acquisition years it has not seen."""
+    a = _a(spark, folder)
+    return performance.driver_model_backtest(C.driver_table(a.master, a.cohort, a.features_all, keep=("deal_date",)))
+
+
+def practice_survival(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of acquired practices that still reports so many months after acquisition."""
+    return performance.practice_survival(_a(spark, folder).monthly)
+
+
 # ---- repairs ------------------------------------------------------------------
 
 def panel_name_repairs(spark: SparkSession, folder: str) -> DataFrame:
@@ -365,3 +375,14 @@ def sheet_map_proposals(spark: SparkSession, folder: str) -> DataFrame:
     """Deals that unmapped practice sheets seem to belong to, by date and price."""
     a = _a(spark, folder)
     return repairs.sheet_map_proposals(unmapped_sheets(spark, folder), a.tables.sheet_cells, a.master)
+
+
+def current_deal_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """All deal registers merged into one row per deal; the entries of deals on which
+    registers disagree are set aside under the shared folder."""
+    return repairs.set_aside_unsettled(_a(spark, folder).tables.deal_terms, shared_dir(spark, "unsettled-deals"))
+
+
+def panel_total_check(spark: SparkSession, folder: str) -> DataFrame:
+    """The panel's total lines against its practice lines, month by month."""
+    return Q.panel_total_check(_a(spark, folder).tables.panel_lines)

@@ -1,5 +1,5 @@
 """What acquisitions earned: effect on monthly figures, payback of the price,
-growth of the same practices and forecasts for recent deals."""
+growth of the same practices, their survival, and forecasts for recent deals."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from postacq.functions.periods import month_diff
 from postacq.operators import panel as P
 from postacq.operators.effects import two_way_effect
+from postacq.operators.stats import group_holdout_errors
 from postacq.plans.core import COHORT_CUTOFF, CUTOFF, PREDICTORS
 
 
@@ -97,3 +98,39 @@ def growth_forecast(model: DataFrame, master: DataFrame, features_all: DataFrame
     change = sum((F.col(p) * F.lit(weights[p]) for p in PREDICTORS), F.lit(weights["const"]))
     return recent.join(read, "deal_id").distinct().select(
         "deal_id", "name", "ebitda_y1", "ebitda_y3", (F.col("ebitda_y1") + change).alias("predicted_ebitda_y3"))
+
+
+def driver_model_backtest(dated_drivers: DataFrame) -> DataFrame:
+    """How well the regression of EBITDA change on the drivers predicts each
+    acquisition year from all other years, beside the error of their mean.
+
+    ``dated_drivers`` is the driver table with ``deal_date``.  Rows without a
+    date, the change or a driver do not count.
+    """
+    target = "ebitda_diff"
+    cases = dated_drivers.dropna(subset=["deal_date", target, *PREDICTORS]).withColumn("vintage", F.year("deal_date"))
+    return group_holdout_errors(cases, "vintage", target, PREDICTORS)
+
+
+def practice_survival(monthly: DataFrame, cutoff: dt.date = CUTOFF) -> DataFrame:
+    """The share of acquired practices that still reports revenue so many
+    months after acquisition, as a product-limit estimate.
+
+    Practices that report on or after ``cutoff`` have not stopped: they leave
+    the count at their last month before it without lowering the share.
+    """
+    before = F.col("month") < F.lit(cutoff)
+    practices = (monthly.filter((F.col("metric") == P.REVENUE) & F.col("name").isNotNull() & F.col("deal_id").isNotNull()
+                                & (F.col("month_offset") >= 0))
+                 .groupBy("name", "deal_id", "acquisition_date")
+                 .agg(F.max(F.when(before, F.col("month_offset"))).alias("month_offset"), F.max(~before).alias("reports"))
+                 .filter(F.col("month_offset").isNotNull()))
+    # From here on one row per month of the panel at most.
+    ends = practices.groupBy("month_offset").agg(F.count(F.lit(1)).alias("ended"), F.count_if(~F.col("reports")).alias("stopped"))
+    months = ends.agg(F.max("month_offset").alias("last")).filter(F.col("last").isNotNull()).select(
+        F.explode(F.sequence(F.lit(0), F.col("last"))).alias("month_offset"))
+    every = months.join(ends, "month_offset", "left").fillna(0)
+    on, so_far = Window.orderBy(F.desc("month_offset")), Window.orderBy("month_offset")
+    risk = every.withColumn("at_risk", F.sum("ended").over(on))
+    share = F.product(1 - F.col("stopped") / F.col("at_risk")).over(so_far)
+    return risk.select(F.col("month_offset").cast("int").alias("month_offset"), "at_risk", "stopped", share.alias("share_reporting"))

@@ -12,6 +12,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postacq.functions.metrics import nan_to_null
+from postacq.operators import panel as P
 from postacq.sources.tables import DEAL_MEASURES
 
 
@@ -108,3 +110,23 @@ def quarantine_orphan_lines(panel: DataFrame, name_map: DataFrame, master: DataF
     orphans = orphan_panel_names(panel, name_map, master)
     orphan_panel_lines(panel, orphans).write.mode("overwrite").parquet(path)
     return orphans
+
+
+def panel_total_check(panel: DataFrame, total_label: str = "TOTAL") -> DataFrame:
+    """The panel's own total lines against the sum of its practice lines, per
+    metric and month with a figure.
+
+    Lines that are equal in every column count once, NaN as null.  A side
+    without a figure is null, and so is the difference then.
+    """
+    packed = P.pack_months(panel.filter(F.col("name").isNotNull()), ["block", "name", "sheet_date", "status"])
+    lines = packed.withColumn("values", F.transform("values", nan_to_null)).distinct()
+    figures = P.unpack_months(lines, ["block", "name"], P.month_columns(panel), keep_missing=False)
+    names = figures.groupBy("block", "month", "name").agg(F.sum("value").alias("value"))
+    is_total = F.col("name") == total_label
+    sums = names.groupBy(F.col("block").alias("metric"), "month").agg(
+        F.sum(F.when(is_total, F.col("value"))).alias("total_value"),
+        F.sum(F.when(~is_total, F.col("value"))).alias("lines_value"),
+        F.count_if(~is_total).alias("practices"))
+    return sums.select("metric", "month", "total_value", "lines_value",
+                       F.round(F.col("total_value") - F.col("lines_value"), 2).alias("difference"), "practices")

@@ -1,5 +1,5 @@
-"""Proposals that repair the hand-kept maps: spellings of practice names and
-deals of scorecard sheets."""
+"""Repairs of hand-kept tables: spellings of practice names, deals of
+scorecard sheets, and deals that several registers list."""
 
 from __future__ import annotations
 
@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from postacq.functions.metrics import nan_to_null
 from postacq.operators import scorecard as S
 from postacq.session import ship_package
+from postacq.sources.tables import DEAL_MEASURES
 
 # Unicode's white space.
 SPACE = "\t-\r \x85\xa0  -     　"
@@ -65,3 +67,36 @@ def sheet_map_proposals(unmapped: DataFrame, cells: DataFrame, master: DataFrame
     ids = F.coalesce("deal_ids", F.array().cast("array<bigint>"))
     return found.select("workbook", "sheet", "sheet_date", "sheet_price", ids.alias("deal_ids"),
                         F.when(F.size(ids) == 1, F.get(ids, 0)).alias("deal_id"))
+
+
+TERMS = ["deal_date", "name", *DEAL_MEASURES]
+
+
+def latest_entries(deal_terms: DataFrame, units_row: int = 1) -> DataFrame:
+    """Each deal's last entry in each register, with the number of different
+    ``entries`` that it has there.  NaN terms become null."""
+    terms = F.struct("deal_date", F.col("practices").alias("name"), *[nan_to_null(F.col(c)).alias(c) for c in DEAL_MEASURES])
+    return (deal_terms.filter(F.col("deal_id").isNotNull() & (F.col("src_row") != units_row))
+            .groupBy("deal_id", "source_file")
+            .agg(F.max("src_row").alias("src_row"), F.count_distinct("src_row").alias("entries"),
+                 F.max_by(terms, "src_row").alias("terms")))
+
+
+def current_deal_terms(latest: DataFrame) -> DataFrame:
+    """One row per deal: how many entries and registers list it, whether the
+    registers' last entries agree (``settled``), and the terms if they do."""
+    deals = latest.groupBy("deal_id").agg(
+        F.sum("entries").alias("entries"), F.count(F.lit(1)).alias("registers"),
+        F.min("terms").eqNullSafe(F.max("terms")).alias("settled"), F.min("terms").alias("terms"))
+    return deals.select("deal_id", "entries", "registers", "settled",
+                        *[F.when(F.col("settled"), F.col("terms")[c]).alias(c) for c in TERMS])
+
+
+def set_aside_unsettled(deal_terms: DataFrame, path: str) -> DataFrame:
+    """Write the last entries of deals on which registers disagree to a new
+    Parquet table at ``path`` and return the current terms of all deals."""
+    latest = latest_entries(deal_terms)
+    current = current_deal_terms(latest)
+    unsettled = current.filter(~F.col("settled")).select("deal_id")
+    latest.join(unsettled, "deal_id", "left_semi").select("deal_id", "source_file", "src_row", "terms.*").write.parquet(path)
+    return current
