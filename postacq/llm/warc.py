@@ -171,4 +171,5 @@ def read_archives(archives: DataFrame, with_data: bool = True) -> DataFrame:
                             rows, held = [], 0
                     yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return archives.repartition("path").mapInArrow(read, CHUNKS)
+    # One task per file; without a number the short list would end up in one.
+    return archives.repartition(max(archives.count(), 1)).mapInArrow(read, CHUNKS)
