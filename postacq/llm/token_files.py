@@ -33,7 +33,7 @@ BLOCK = 512
 NO_ID = -2**63
 
 SEGMENT = "part long, segment long, path string, position long, size long, before long, n_docs long, n_tokens long"
-DOCUMENT = "part long, id long, offset long, n_tokens long, crc32 long"
+DOCUMENT = "doc_id long, start long, n_tokens long, crc32 long"
 
 
 def pack(ids: np.ndarray) -> list[np.ndarray]:
@@ -158,14 +158,13 @@ def read_token_files(segments: DataFrame) -> DataFrame:
                 starts = np.concatenate([[0], ends[:-1]]).astype(np.int64)
                 sums = [zlib.crc32(raw[4 * a:4 * b]) for a, b in zip(starts.tolist(), ends.tolist())]
                 yield pa.record_batch([
-                    pa.array(np.full(len(docs), row["part"])), pa.array(docs, mask=docs == NO_ID),
-                    pa.array(starts + row["before"]), pa.array(ends.astype(np.int64) - starts), pa.array(sums, pa.int64()),
-                ], ["part", "id", "offset", "n_tokens", "crc32"])
+                    pa.array(docs, mask=docs == NO_ID), pa.array(starts + (row["base"] + row["before"])),
+                    pa.array(ends.astype(np.int64) - starts), pa.array(sums, pa.int64()),
+                ], ["doc_id", "start", "n_tokens", "crc32"])
 
     # One row per file: few enough to add up in one task.
     files = segments.groupBy("part").agg(F.sum("n_tokens").alias("n"))
     before = F.coalesce(F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    starts = files.select("part", before.alias("base"))
-    found = segments.repartition("part", "segment").mapInArrow(read, DOCUMENT)
-    return found.join(starts, "part").select(
-        F.col("id").alias("doc_id"), (F.col("base") + F.col("offset")).alias("start"), "n_tokens", "crc32")
+    placed = segments.join(files.select("part", before.alias("base")), "part")
+    # As many tasks as files; without a number the short list would end up in one.
+    return placed.repartition(max(files.count(), 1)).mapInArrow(read, DOCUMENT)
