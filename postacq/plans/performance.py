@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postacq.functions.periods import month_diff
@@ -125,12 +125,19 @@ def practice_survival(monthly: DataFrame, cutoff: dt.date = CUTOFF) -> DataFrame
                  .groupBy("name", "deal_id", "acquisition_date")
                  .agg(F.max(F.when(before, F.col("month_offset"))).alias("month_offset"), F.max(~before).alias("reports"))
                  .filter(F.col("month_offset").isNotNull()))
-    # From here on one row per month of the panel at most.
     ends = practices.groupBy("month_offset").agg(F.count(F.lit(1)).alias("ended"), F.count_if(~F.col("reports")).alias("stopped"))
-    months = ends.agg(F.max("month_offset").alias("last")).filter(F.col("last").isNotNull()).select(
-        F.explode(F.sequence(F.lit(0), F.col("last"))).alias("month_offset"))
-    every = months.join(ends, "month_offset", "left").fillna(0)
-    on, so_far = Window.orderBy(F.desc("month_offset")), Window.orderBy("month_offset")
-    risk = every.withColumn("at_risk", F.sum("ended").over(on))
-    share = F.product(1 - F.col("stopped") / F.col("at_risk")).over(so_far)
-    return risk.select(F.col("month_offset").cast("int").alias("month_offset"), "at_risk", "stopped", share.alias("share_reporting"))
+    # One row; its list has at most one entry per month of the panel.
+    listed = ends.agg(F.sort_array(F.collect_list(F.struct("month_offset", "ended", "stopped"))).alias("ends"))
+
+    def total(figure: str, where) -> Column:
+        return F.aggregate(F.filter("ends", where), F.lit(0).cast("long"), lambda done, end: done + end[figure])
+
+    last = F.array_max(F.transform("ends", lambda end: end["month_offset"]))
+    months = listed.select("ends", F.explode(F.sequence(F.lit(0), last)).alias("month_offset"))
+    counts = months.select("month_offset", total("ended", lambda end: end["month_offset"] >= F.col("month_offset")).alias("at_risk"),
+                           total("stopped", lambda end: end["month_offset"] == F.col("month_offset")).alias("stopped"))
+    steps = counts.agg(F.sort_array(F.collect_list(F.struct("month_offset", "at_risk", "stopped"))).alias("steps"))
+    share = F.aggregate(F.slice("steps", 1, F.col("place") + 1), F.lit(1.0),
+                        lambda left, step: left * (1 - step["stopped"] / step["at_risk"]))
+    return steps.select("steps", F.posexplode("steps").alias("place", "step")).select(
+        F.col("step.month_offset").cast("int").alias("month_offset"), "step.at_risk", "step.stopped", share.alias("share_reporting"))
