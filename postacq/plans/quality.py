@@ -121,10 +121,13 @@ def panel_total_check(panel: DataFrame, total_label: str = "TOTAL") -> DataFrame
     """
     packed = P.pack_months(panel.filter(F.col("name").isNotNull()), ["block", "name", "sheet_date", "status"])
     lines = packed.withColumn("values", F.transform("values", nan_to_null)).distinct()
-    figures = P.unpack_months(lines, ["block", "name"], P.month_columns(panel), keep_missing=False)
-    names = figures.groupBy("block", "month", "name").agg(F.sum("value").alias("value"))
+    # A name's lines are added up month by month while they are still whole, so
+    # that no task has to keep one entry per name and month.
+    months = P.month_columns(panel)
+    names = lines.groupBy("block", "name").agg(*[F.sum(F.get("values", F.lit(i))).alias(m) for i, m in enumerate(months)])
+    figures = P.unpivot_months(names, ["block", "name"], keep_missing=False)
     is_total = F.col("name") == total_label
-    sums = names.groupBy(F.col("block").alias("metric"), "month").agg(
+    sums = figures.groupBy(F.col("block").alias("metric"), "month").agg(
         F.sum(F.when(is_total, F.col("value"))).alias("total_value"),
         F.sum(F.when(~is_total, F.col("value"))).alias("lines_value"),
         F.count_if(~is_total).alias("practices"))

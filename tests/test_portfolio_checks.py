@@ -39,6 +39,10 @@ def test_totals_against_lines(spark):
                                          "m_2015_01 double, m_2015_02 double, m_2015_03 double")
     found = sorted(tuple(r)[1:] for r in quality.panel_total_check(panel).collect())
     assert found == [(D(2015, 1, 1), 30.0, 29.5, 0.5, 2), (D(2015, 2, 1), 5.0, None, None, 0), (D(2015, 3, 1), None, 0.0, None, 1)]
+    # Lines move between tasks whole, not as one row per name and month.
+    plan = quality.panel_total_check(panel)._jdf.queryExecution().executedPlan().toString()
+    exchanges = [line for line in plan.splitlines() if "hashpartitioning" in line]
+    assert exchanges and not any("month#" in line and "name#" in line.split("hashpartitioning")[1] for line in exchanges)
 
 
 def test_survival_counts_who_could_still_stop(spark):
