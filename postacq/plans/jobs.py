@@ -332,7 +332,8 @@ def quarantine_panel_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def acquisition_effect(spark: SparkSession, folder: str) -> DataFrame:
     """Change of monthly figures with acquisition, net of practice and month."""
-    return performance.acquisition_effect(_a(spark, folder).monthly)
+    a = _a(spark, folder)
+    return performance.acquisition_effect(a.tables.panel_lines, a.tables.practice_map, a.master)
 
 
 def deal_payback(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,8 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postacq.functions.periods import month_diff
-from postacq.operators import panel as P
-from postacq.operators.effects import two_way_effect
+from postacq.operators import effects, panel as P
 from postacq.operators.stats import group_holdout_errors
 from postacq.plans.core import COHORT_CUTOFF, CUTOFF, PREDICTORS
 
@@ -20,15 +19,16 @@ def _lines_once(panel: DataFrame) -> DataFrame:
     return P.pack_months(panel.filter(F.col("name").isNotNull()), ["block", "name", "sheet_date", "status"]).distinct()
 
 
-def acquisition_effect(monthly: DataFrame, cutoff: dt.date = CUTOFF) -> DataFrame:
+def acquisition_effect(panel: DataFrame, name_map: DataFrame, master: DataFrame, cutoff: dt.date = CUTOFF) -> DataFrame:
     """How much a month's revenue, gross profit and EBITDA change with the
     acquisition, net of each practice's level and of each calendar month.
 
     Equal monthly rows count once; see ``two_way_effect`` for the fit.
     """
-    rows = (monthly.filter(F.col("name").isNotNull() & F.col("deal_id").isNotNull() & (F.col("month") < F.lit(cutoff)))
-            .select("metric", "name", "deal_id", "acquisition_date", "month", "month_offset", "value").distinct())
-    return two_way_effect(rows.select("metric", "name", "month", "value", (F.col("month_offset") >= 0).cast("int").alias("after")))
+    months = [c for c in P.month_columns(panel) if P.column_month(c) < cutoff]
+    packed = P.pack_months(panel.select("block", "name", "sheet_date", *months), ["block", "name", "sheet_date"])
+    lines = P.dated_lines(packed, name_map, master, "values").filter(F.col("name").isNotNull() & F.col("deal_id").isNotNull())
+    return effects.acquisition_effect(lines, [P.column_month(c) for c in months])
 
 
 def deal_payback(panel: DataFrame, name_map: DataFrame, master: DataFrame) -> DataFrame:

@@ -71,3 +71,20 @@ def test_no_single_effect(spark):
     assert {m for m, r in found.items() if r["effect"] is None} == {"always after", "all in one month", "each month once", "apart"}
     assert found["both at once"]["effect"] == pytest.approx(3)
     assert fitted(spark, {}) == {}
+
+
+def test_whole_lines_count_equal_figures_once(spark):
+    """The same figures as observations and as lines with all their months."""
+    months = [dt.date(2011 + m // 12, m % 12 + 1, 1) for m in range(14)]
+    rng, lines, once = np.random.default_rng(8), [], set()
+    for n in range(9):
+        for deal, since in ((n, months[4 + n % 5]), (50 + n, months[9])):
+            for _ in range(2):
+                values = [None if rng.random() < .2 else float("nan") if rng.random() < .1 else float(rng.integers(3)) for _ in months]
+                lines += [("EBITDA", f"P{n}", deal, since, values)] * 2
+                once |= {(f"P{n}", deal, m, int(month >= since), v) for m, (month, v) in enumerate(zip(months, values)) if v is not None and v == v}
+    table = spark.createDataFrame(lines, "metric string, name string, deal_id long, acquisition_date date, values array<double>")
+    got = effects.acquisition_effect(table.repartition(3), months).first()
+    want = fitted(spark, {"EBITDA": [(name, m, after, v) for name, _, m, after, v in once]})["EBITDA"]
+    assert (got["observations"], got["practices"]) == (want["observations"], want["practices"]) == (len(once), 9)
+    assert got["effect"] == pytest.approx(want["effect"], rel=1e-9)
