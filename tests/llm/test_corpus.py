@@ -31,6 +31,10 @@ def test_token_ids_equal_the_library():
     texts += ["".join(rng.choice(signs) for _ in range(rng.randrange(90))) for _ in range(3000)]
     for text, forms in zip(texts, encoder.encode(texts)):
         assert np.frombuffer(b"".join(forms), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+    for part in (texts, [t for t in texts if "<|" not in t] + [None]):
+        ids, ends = encoder.encode_column(pa.array(part, pa.string()))
+        assert [i.tolist() for i in np.split(ids, ends)[:-1]] == [
+            library.encode(t or "", add_special_tokens=False).ids for t in part]
 
 
 def test_packed_ids_are_read_one_by_one():
