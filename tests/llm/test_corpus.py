@@ -5,6 +5,7 @@ import hashlib
 import io
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from postacq.llm import (bpe, decontaminate, jobs, near_duplicates, neighbours, personal_data, repeats, token_files,
+from postacq.llm import (bpe, common, decontaminate, jobs, near_duplicates, neighbours, personal_data, repeats, token_files,
                          toxicity, warc)
 
 ODD = [None, "", " \n", "a", "ab " * 400, "x" * 3000, "Ünïcode 😀 it's <|endoftext|> ΑΣ", "same text", "same text"]
@@ -162,3 +163,23 @@ def test_nearest_vectors_of_every_length(spark):
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     found = neighbours.nearest(table, F.col("vec_id").isin(1, 10, 11, 20), k=2).collect()
     assert sorted((r.query_id, r.rank, r.vec_id) for r in found) == [(1, 1, 5), (1, 2, 4), (10, 1, 11), (10, 2, 12), (11, 1, 12), (11, 2, 10)]
+
+
+@pytest.mark.parametrize("hashed", ["words", "blocks"])
+def test_hashing_takes_little_memory_at_a_time(hashed):
+    """A task keeps temporary arrays for a small part of its texts only."""
+    rng = random.Random(3)
+    text = " ".join("".join(rng.choices("abcdefgh", k=7)) for _ in range(250))
+    batch = pa.record_batch([pa.array([f"{i} {text}" for i in range(3000)])], ["text"])
+    common.PrefixHash._powers.clear()
+    tracemalloc.start()
+    try:
+        for part in common.pieces(iter([batch]), "text", *([repeats.SEGMENT] if hashed == "blocks" else [])):
+            data, offsets = common.text_buffers(part.column("text"))
+            if hashed == "blocks":
+                repeats.blocks(data, offsets, 400)
+            else:
+                common.word_hashes(data, offsets, decontaminate.LETTERS)
+        assert tracemalloc.get_traced_memory()[1] < 100e6
+    finally:
+        tracemalloc.stop()
