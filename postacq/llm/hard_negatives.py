@@ -18,8 +18,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from postacq.llm.common import prepare, stored
+from postacq.llm.common import prepare
 from postacq.llm.vectors import matrix, usable, whole_numbers
+from postacq.session import stored
 
 REFERENCES = 12
 

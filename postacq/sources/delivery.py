@@ -16,12 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postacq.operators.panel import METRICS
-from postacq.session import shared_dir
+from postacq.session import stored
 from postacq.sources.csv import read_csv_lookup
 from postacq.sources.panel_sheet import block_headers, read_wide_panel
 from postacq.sources.ranges import read_range_table
 from postacq.sources.tables import DEAL_TERMS, NAME_MAP
-from postacq.sources.workbooks import read_sheet_catalog, read_workbook_cells
+from postacq.sources.workbooks import read_sheet_catalog, read_workbook_cells, read_workbook_rows
 
 # Labels of the register's columns; its header is row 4, from column C on.
 REGISTER_SHEET = "Master dataset"
@@ -68,7 +68,7 @@ def load_delivery(spark: SparkSession, delivery: Delivery, folder: str) -> None:
     def write(table: DataFrame, name: str) -> None:
         table.write.mode("overwrite").parquet(os.path.join(folder, f"{name}.parquet"))
 
-    registers = _decoded(spark, delivery.registers)
+    registers = stored(read_workbook_cells(spark, delivery.registers), "decoded-workbooks")
     _need(spark, delivery.registers, F.col("sheet") == REGISTER_SHEET, f"sheet {REGISTER_SHEET!r}")
     terms = read_range_table(registers, None, REGISTER_SHEET, REGISTER_HEADER_ROW, None, REGISTER_FIRST_COL, None,
                              REGISTER_COLUMNS, DEAL_TERMS, skip_rows=1, keep_position=True)
@@ -77,14 +77,15 @@ def load_delivery(spark: SparkSession, delivery: Delivery, folder: str) -> None:
     _need(spark, delivery.registers, F.col("sheet") == MAP_SHEET, f"sheet {MAP_SHEET!r}", everywhere=False)
     write(read_range_table(registers, None, MAP_SHEET, 1, None, 1, None, MAP_COLUMNS, NAME_MAP), "practice_map")
 
-    panels = _decoded(spark, delivery.panels).filter(F.col("sheet") == PANEL_SHEET)
     _need(spark, delivery.panels, F.col("sheet") == PANEL_SHEET, f"sheet {PANEL_SHEET!r}")
-    blocks = block_headers(panels).groupBy("workbook").agg(F.count_distinct("block").alias("n"))
+    panels = stored(read_workbook_rows(spark, delivery.panels).filter(F.col("sheet") == PANEL_SHEET), "decoded-workbooks")
+    headers = stored(block_headers(panels), "panel-headers")
+    blocks = headers.groupBy("workbook").agg(F.count_distinct("block").alias("n"))
     short = blocks.filter(F.col("n") < len(METRICS)).limit(5).collect()
     without = panels.select("workbook").distinct().join(blocks, "workbook", "left_anti").limit(5).collect()
     if short or without:
         raise ValueError(f"not all of {', '.join(METRICS)} have a header in {', '.join(r['workbook'] for r in short + without)}")
-    write(read_wide_panel(panels), "panel_lines")
+    write(read_wide_panel(panels, headers=headers), "panel_lines")
 
     _need(spark, delivery.scorecards, F.lit(True), "sheets")
     write(read_sheet_catalog(spark, delivery.scorecards), "workbook_sheets")
@@ -92,14 +93,6 @@ def load_delivery(spark: SparkSession, delivery: Delivery, folder: str) -> None:
     write(read_csv_lookup(spark, delivery.sheet_map), "scorecard_map")
 
 
-def _decoded(spark: SparkSession, folder: str) -> DataFrame:
-    """The cells of a folder's workbooks, decoded once."""
-    path = shared_dir(spark, "decoded-workbooks")
-    cells = read_workbook_cells(spark, folder)
-    cells.write.parquet(path)
-    return spark.read.schema(cells.schema).parquet(path)
-
-
 def _need(spark: SparkSession, folder: str, wanted, what: str, everywhere: bool = True) -> None:
     """Raise unless every workbook of ``folder`` (or one) has a sheet like that."""
     books = read_sheet_catalog(spark, folder).groupBy("workbook").agg(F.bool_or(wanted).alias("there"))

@@ -4,6 +4,9 @@ A folder of workbooks is scanned with Spark's ``binaryFile`` source and each
 file is decoded on an executor inside ``mapInArrow``, so decoding runs in
 parallel across files and the result is an ordinary DataFrame:
 
+* ``read_workbook_rows``: one row per sheet row that has any cell
+  ``(workbook, sheet, row, cells)``, so tables laid out in lines need no shuffle
+  to put a line together;
 * ``read_workbook_cells``: one row per non-empty cell
   ``(workbook, sheet, row, col, text, number, date)``, 1-based coordinates;
 * ``read_sheet_catalog``: one row per sheet ``(workbook, sheet, sheet_index,
@@ -21,10 +24,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postacq.session import ship_package
-from postacq.sources.tables import SHEET_CELLS, WORKBOOK_SHEETS
+from postacq.sources.tables import SHEET_ROWS, WORKBOOK_SHEETS
 
-BATCH_ROWS = 50_000
-_CELL_COLUMNS = [f.name for f in SHEET_CELLS.fields]
+BATCH_CELLS = 50_000
 _SHEET_COLUMNS = [f.name for f in WORKBOOK_SHEETS.fields]
 
 
@@ -34,37 +36,38 @@ def _files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
             .load(folder).select("path", "content"))
 
 
-def _cell_batch(rows):
-    import pyarrow as pa
+def _row_batch(rows, cells):
+    """Arrow batch of ``(workbook, sheet, row, cells before it)`` and their cells.
 
-    cols = list(zip(*rows))
-    return pa.RecordBatch.from_arrays([
-        pa.array(cols[0], pa.string()), pa.array(cols[1], pa.string()),
-        pa.array(cols[2], pa.int32()), pa.array(cols[3], pa.int32()),
-        pa.array(cols[4], pa.string()), pa.array(cols[5], pa.float64()),
-        pa.array(cols[6], pa.date32())], names=_CELL_COLUMNS)
+    Arrays are built directly from Python values, so a NaN figure stays NaN.
+    """
+    import pyarrow as pa
 
+    book, sheet, row, starts = zip(*rows)
+    fields = [pa.array(values, kind) for values, kind in
+              zip(zip(*cells), (pa.int32(), pa.string(), pa.float64(), pa.date32()))]
+    packed = pa.ListArray.from_arrays(pa.array([*starts, len(cells)], pa.int32()),
+                                      pa.StructArray.from_arrays(fields, SHEET_ROWS["cells"].dataType.elementType.names))
+    return pa.RecordBatch.from_arrays([pa.array(book, pa.string()), pa.array(sheet, pa.string()),
+                                       pa.array(row, pa.int32()), packed], SHEET_ROWS.names)
 
-def _decode_cells(batches):
-    """Arrow batches of ``(path, content)`` to Arrow batches of cells.
 
-    Arrow arrays are built directly from Python values, so a NaN figure
-    stays NaN and an empty cell never becomes a row.
-    """
+def _decode_rows(batches):
+    """Arrow batches of ``(path, content)`` to Arrow batches of sheet rows."""
     from postacq.sources.xlsx import Workbook
 
     for batch in batches:
-        for path, content in zip(batch.column("path").to_pylist(),
-                                 batch.column("content").to_pylist()):
-            book, name = Workbook(content), os.path.basename(path)
-            rows = []
-            for cell in book.cells():
-                rows.append((name,) + cell)
-                if len(rows) >= BATCH_ROWS:
-                    yield _cell_batch(rows)
-                    rows = []
+        for path, content in zip(batch.column("path"), batch.column("content")):
+            name = os.path.basename(path.as_py())
+            rows, cells = [], []
+            for sheet, row, found in Workbook(content.as_py()).rows():
+                rows.append((name, sheet, row, len(cells)))
+                cells += found
+                if len(cells) >= BATCH_CELLS:
+                    yield _row_batch(rows, cells)
+                    rows, cells = [], []
             if rows:
-                yield _cell_batch(rows)
+                yield _row_batch(rows, cells)
 
 
 def _decode_catalog(batches):
@@ -85,9 +88,14 @@ def _decode_catalog(batches):
             names=_SHEET_COLUMNS)
 
 
+def read_workbook_rows(spark: SparkSession, folder: str, pattern: str = "*.xlsx") -> DataFrame:
+    """Decode every workbook of ``folder`` into rows that hold their cells."""
+    return _files(spark, folder, pattern).mapInArrow(_decode_rows, SHEET_ROWS)
+
+
 def read_workbook_cells(spark: SparkSession, folder: str, pattern: str = "*.xlsx") -> DataFrame:
     """Decode every workbook of ``folder`` into the cell table."""
-    return _files(spark, folder, pattern).mapInArrow(_decode_cells, SHEET_CELLS)
+    return read_workbook_rows(spark, folder, pattern).select("workbook", "sheet", "row", F.inline("cells"))
 
 
 def read_sheet_catalog(spark: SparkSession, folder: str, pattern: str = "*.xlsx") -> DataFrame:

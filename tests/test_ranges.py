@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from postacq.sources.panel_sheet import read_panel_lines, read_stacked_blocks, read_wide_panel
 from postacq.sources.ranges import read_range_table
-from postacq.sources.tables import NAME_MAP, SHEET_CELLS
+from postacq.sources.tables import NAME_MAP, SHEET_CELLS, SHEET_ROWS
 
 
 def test_range_table_with_units_row(spark):
@@ -91,3 +91,13 @@ def test_a_header_without_one_of_its_months_fails(spark):
     cells = _cells(spark, {1: ["REVENUE", None, None, JAN, None, MAR], 2: ["Alder", None, None, 1.0, 2.0, 3.0]})
     with pytest.raises(Exception, match="a month is absent"):
         read_panel_lines(cells).collect()
+
+
+def test_panel_lines_of_whole_rows_are_not_shuffled(spark, tmp_path):
+    rows = spark.createDataFrame([
+        ("p.xlsx", "Panel", 1, [(1, "EBITDA", None, None), (4, None, None, JAN), (5, None, None, FEB)]),
+        ("p.xlsx", "Panel", 2, [(1, "Alder", None, None), (5, None, 2.0, None), (6, None, 9.0, None)])], SHEET_ROWS)
+    rows.write.parquet(str(tmp_path / "rows"))
+    read = read_stacked_blocks(spark.read.parquet(str(tmp_path / "rows")))
+    assert [tuple(r) for r in read.collect()] == [("EBITDA", "Alder", FEB, 2.0)]
+    assert "Exchange hashpartitioning" not in read._jdf.queryExecution().executedPlan().toString()
