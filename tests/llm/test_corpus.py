@@ -38,6 +38,16 @@ def test_token_ids_equal_the_library():
             library.encode(t or "", add_special_tokens=False).ids for t in part]
 
 
+def test_encoder_keeps_its_memory_small_and_recurring_words():
+    encoder = bpe.FragmentEncoder(jobs.word_tokenizer(), bpe.id_bytes, cache_size=5)
+    whole = bpe.FragmentEncoder(jobs.word_tokenizer(), bpe.id_bytes)
+    for text in ("one two three", "one four five", "one six seven", "one" + " eight" * 3):
+        kept = encoder.known.get("one")
+        assert list(encoder.encode([text])) == list(whole.encode([text]))
+        assert len(encoder.known) <= 5
+        assert kept is None or encoder.known["one"] is kept
+
+
 def test_packed_ids_are_read_one_by_one():
     ids = np.random.default_rng(1).integers(0, 2 ** np.random.default_rng(2).integers(1, 31, 3000)).astype(np.uint32)
     packed = token_files.PackedIds(token_files.pack(ids))
