@@ -61,11 +61,18 @@ def export_frames(analysis: C.Analysis) -> dict[str, DataFrame]:
     }
 
 
-def run_analysis(spark: SparkSession, folder: str, out_dir: str,
-                 cutoff: dt.date = C.CUTOFF, cohort_cutoff: dt.date = C.COHORT_CUTOFF) -> DataFrame:
+def publish_analysis(spark: SparkSession, folder: str, out_dir: str, cutoff: dt.date = C.CUTOFF,
+                     cohort_cutoff: dt.date = C.COHORT_CUTOFF) -> tuple[C.Analysis, dict[str, int]]:
     """Run the analysis over ``folder`` and publish the nine exports in
-    ``out_dir``.  Returns ``(export, rows)`` per export."""
+    ``out_dir``.  Returns the analysis, whose shared intermediates are stored,
+    and the rows of each export."""
     shared_dir(spark, "analysis")  # makes sure a checkpoint folder is set
     analysis = _checkpointed(C.Analysis(spark, folder, cutoff, cohort_cutoff))
-    rows = publish(spark, export_frames(analysis), out_dir)
+    return analysis, publish(spark, export_frames(analysis), out_dir)
+
+
+def run_analysis(spark: SparkSession, folder: str, out_dir: str,
+                 cutoff: dt.date = C.CUTOFF, cohort_cutoff: dt.date = C.COHORT_CUTOFF) -> DataFrame:
+    """``publish_analysis`` as a table: ``(export, rows)`` per export."""
+    _, rows = publish_analysis(spark, folder, out_dir, cutoff, cohort_cutoff)
     return spark.createDataFrame(list(rows.items()), RESULT)

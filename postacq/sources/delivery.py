@@ -69,15 +69,16 @@ def load_delivery(spark: SparkSession, delivery: Delivery, folder: str) -> None:
         table.write.mode("overwrite").parquet(os.path.join(folder, f"{name}.parquet"))
 
     registers = stored(read_workbook_cells(spark, delivery.registers), "decoded-workbooks")
-    _need(spark, delivery.registers, F.col("sheet") == REGISTER_SHEET, f"sheet {REGISTER_SHEET!r}")
+    sheets = _catalog(spark, delivery.registers)
+    _need(sheets, delivery.registers, F.col("sheet") == REGISTER_SHEET, f"sheet {REGISTER_SHEET!r}")
     terms = read_range_table(registers, None, REGISTER_SHEET, REGISTER_HEADER_ROW, None, REGISTER_FIRST_COL, None,
                              REGISTER_COLUMNS, DEAL_TERMS, skip_rows=1, keep_position=True)
     write(terms.withColumnsRenamed({"workbook": "source_file", "row": "src_row"}).select(DEAL_TERMS.names), "deal_terms")
     # One register is enough to hold the map.
-    _need(spark, delivery.registers, F.col("sheet") == MAP_SHEET, f"sheet {MAP_SHEET!r}", everywhere=False)
+    _need(sheets, delivery.registers, F.col("sheet") == MAP_SHEET, f"sheet {MAP_SHEET!r}", everywhere=False)
     write(read_range_table(registers, None, MAP_SHEET, 1, None, 1, None, MAP_COLUMNS, NAME_MAP), "practice_map")
 
-    _need(spark, delivery.panels, F.col("sheet") == PANEL_SHEET, f"sheet {PANEL_SHEET!r}")
+    _need(_catalog(spark, delivery.panels), delivery.panels, F.col("sheet") == PANEL_SHEET, f"sheet {PANEL_SHEET!r}")
     panels = stored(read_workbook_rows(spark, delivery.panels).filter(F.col("sheet") == PANEL_SHEET), "decoded-workbooks")
     headers = stored(block_headers(panels), "panel-headers")
     blocks = headers.groupBy("workbook").agg(F.count_distinct("block").alias("n"))
@@ -87,15 +88,22 @@ def load_delivery(spark: SparkSession, delivery: Delivery, folder: str) -> None:
         raise ValueError(f"not all of {', '.join(METRICS)} have a header in {', '.join(r['workbook'] for r in short + without)}")
     write(read_wide_panel(panels, headers=headers), "panel_lines")
 
-    _need(spark, delivery.scorecards, F.lit(True), "sheets")
-    write(read_sheet_catalog(spark, delivery.scorecards), "workbook_sheets")
+    sheets = _catalog(spark, delivery.scorecards)
+    _need(sheets, delivery.scorecards, F.lit(True), "sheets")
+    write(sheets, "workbook_sheets")
     write(read_workbook_cells(spark, delivery.scorecards), "sheet_cells")
     write(read_csv_lookup(spark, delivery.sheet_map), "scorecard_map")
 
 
-def _need(spark: SparkSession, folder: str, wanted, what: str, everywhere: bool = True) -> None:
-    """Raise unless every workbook of ``folder`` (or one) has a sheet like that."""
-    books = read_sheet_catalog(spark, folder).groupBy("workbook").agg(F.bool_or(wanted).alias("there"))
+def _catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """The sheets of all workbooks, stored: listing them reads every file."""
+    return stored(read_sheet_catalog(spark, folder), "sheet-catalog")
+
+
+def _need(sheets: DataFrame, folder: str, wanted, what: str, everywhere: bool = True) -> None:
+    """Raise unless every workbook of ``folder`` (or one) has a sheet like that
+    among its ``sheets``."""
+    books = sheets.groupBy("workbook").agg(F.bool_or(wanted).alias("there"))
     missing = books.filter(~F.col("there")).limit(5).collect() if everywhere else []
     if missing:
         raise ValueError(f"no {what} in {', '.join(r['workbook'] for r in missing)}")
