@@ -193,3 +193,19 @@ def test_hashing_takes_little_memory_at_a_time(hashed):
         assert tracemalloc.get_traced_memory()[1] < 100e6
     finally:
         tracemalloc.stop()
+
+
+def test_long_texts_reach_python_in_small_batches(spark):
+    def sizes(batches):
+        return (pa.record_batch([pa.array([b.nbytes])], ["size"]) for b in batches)
+
+    common.prepare(spark)
+    texts = spark.range(24, numPartitions=1).select(F.repeat(F.lit("a"), 1 << 19).alias("text"))
+    found = [r["size"] for r in texts.mapInArrow(sizes, "size long").collect()]
+    assert sum(found) >= 24 << 19 and max(found) < 6 << 20
+    # A size that the session has set itself stays.
+    before = spark.conf.get(common.BATCH_SETTING)
+    spark.conf.set(common.BATCH_SETTING, "1m")
+    common.prepare(spark)
+    assert spark.conf.get(common.BATCH_SETTING) == "1m"
+    spark.conf.set(common.BATCH_SETTING, before)
